@@ -117,7 +117,12 @@ def test_keyed_table_is_bucketed_on_its_key(spark, sf_tiny, scratch):
     assert info["Num Buckets"] == "4"
     assert info["Bucket Columns"] == "[`artist`, `length`, `song_title`]"
     assert info["Sort Columns"] == "[`artist`, `length`, `song_title`]"
-    lookup = spark.table(table).where((F.col("artist") == "x") & (F.col("length") == F.lit(1.5).cast("float"))
-                                      & (F.col("song_title") == "y"))
-    plan = lookup._jdf.queryExecution().executedPlan().toString()
+
+
+def test_song_lookup_reads_one_bucket(spark, sf_tiny, scratch):
+    hist = history.history_rows(spark.read.parquet(f"{sf_tiny}/play_log.parquet"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS hist_lookup")
+    table = history.publish_lookup(spark, hist, "song_users", "hist_lookup", f"{scratch}/hist_lookup",
+                                   num_buckets=4)
+    plan = table.where(F.col("song") == "y")._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of 4" in plan
