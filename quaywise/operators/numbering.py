@@ -3,11 +3,13 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the ordering (with a random final
 tiebreaker, so even a key holding a third of the rows spreads over many
-partitions), sorted inside each partition and saved with a reliable
-checkpoint, because range boundaries are sampled and could differ if the plan
-were evaluated twice. Each partition is then counted; the per-partition counts
-(one number per partition, not per row) become running offsets, and each row's
-number is its partition's offset plus its position inside the partition.
+partitions) and sorted inside each partition. Range boundaries are sampled and
+could differ if the plan ran twice, so the sorted rows are written once to a
+table in the shared working folder, each with its partition number and its
+position inside the partition; that table also cuts the lineage. Each
+partition is then counted from that table; the counts (one number per
+partition, not per row) become running offsets, and a row's number is its
+partition's offset plus its position.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quaywise.session import ensure_checkpoint_dir
+from quaywise.session import new_run_dir
 
 
 def _sort_order(c: Column | str) -> Column:
@@ -29,37 +32,40 @@ def _sort_order(c: Column | str) -> Column:
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str,
                       start: int = 1, num_partitions: int | None = None,
-                      seed: int = 17) -> DataFrame:
+                      seed: int = 17, work_dir: str | None = None) -> DataFrame:
     """Add column ``name`` numbering all rows ``start..start+N-1`` in ``order``.
 
     Rows equal in every ordering column take their numbers in any order. The
-    result is checkpointed, so it is stable when reused by several actions.
+    sorted rows are stored under ``work_dir`` (by default a new folder below
+    the shared working folder), so the result is stable across actions.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    path = work_dir or new_run_dir(spark, "numbering")
     sort_cols = [_sort_order(c) for c in order]
-    tie = F.rand(seed).alias("_tie")
-    ranged = (
-        df.withColumn("_tie", tie)
-        .repartitionByRange(n, *sort_cols, F.col("_tie"))
-        .sortWithinPartitions(*sort_cols, F.col("_tie"))
-        .drop("_tie")
-        .checkpoint(eager=True)
-    )
     part = F.spark_partition_id()
-    counts = ranged.groupBy(part.alias("p")).count().collect()
-    by_part = {row["p"]: row["count"] for row in counts}
-    parts = ranged.rdd.getNumPartitions()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    (df.withColumn("_tie", F.rand(seed))
+     .repartitionByRange(n, *sort_cols, F.col("_tie"))
+     .sortWithinPartitions(*sort_cols, F.col("_tie"))
+     .select(*[F.col(f"`{c}`") for c in df.columns],
+             part.alias("_part"), position.alias("_pos"))
+     .write.parquet(path))
+    schema = T.StructType(df.schema.fields + [T.StructField("_part", T.IntegerType()),
+                                              T.StructField("_pos", T.LongType())])
+    stored = spark.read.schema(schema).parquet(path)
+    by_part = {r["_part"]: r["count"] for r in stored.groupBy("_part").count().collect()}
     offsets, running = [], start
-    for p in range(parts):
+    for p in range(max(by_part, default=-1) + 1):
         offsets.append(running)
         running += by_part.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), part + 1) \
-        if offsets else F.lit(start).cast("long")
-    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    return ranged.select(*[F.col(f"`{c}`") for c in df.columns],
-                         (offset + position).alias(name))
+    if offsets:
+        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
+                              F.col("_part") + 1)
+    else:
+        offset = F.lit(start).cast("long")
+    return stored.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (offset + F.col("_pos")).alias(name))
 
 
 def next_key_start(existing: DataFrame | None, key: str) -> int:
