@@ -135,6 +135,14 @@ def insert_by_position(spark: SparkSession, name: str, df: DataFrame,
     full.write.insertInto(name)
 
 
+def insert_values(spark: SparkSession, name: str, columns: Sequence[str],
+                  rows: Sequence[Sequence]) -> None:
+    """Insert literal rows through a column list, typed by the table's columns."""
+    target = {f.name: f for f in spark.table(name).schema.fields}
+    schema = T.StructType([T.StructField(c, target[c].dataType, True) for c in columns])
+    insert_by_position(spark, name, spark.createDataFrame([tuple(r) for r in rows], schema), columns)
+
+
 def replace_table_as_select(spark: SparkSession, name: str, df: DataFrame, root: str) -> str:
     """Drop-and-rebuild semantics without a window in which the table is missing."""
     return publish_table(spark, df, name, root)
