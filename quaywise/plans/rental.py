@@ -171,6 +171,12 @@ def fact_sales_orphans(fact: DataFrame, dates: DataFrame, customers: DataFrame,
             .unionByName(orphan_keys(fact, "store_key", stores, "store_key", "store")))
 
 
+def orphan_summary(orphans: DataFrame) -> DataFrame:
+    """Per dimension: how many key values are missing and how many fact rows carry them."""
+    return orphans.groupBy("dimension").agg(
+        F.count(F.lit(1)).alias("missing_keys"), F.sum("fact_rows").alias("fact_rows"))
+
+
 # Columns that may hold NULL in each published table; every other column is NOT NULL.
 NULLABLE = {
     "dimCustomer": ["active"],
@@ -227,10 +233,11 @@ def rental_warehouse(spark: SparkSession, src: dict[str, DataFrame], database: s
         written[name + "_path"] = path
     stored = {n: written[n] for n in built}
     problems = rental_checks(stored).collect()
-    orphans = fact_sales_orphans(stored["factSales"], stored["dimDate"], stored["dimCustomer"],
-                                 stored["dimMovie"], stored["dimStore"]).collect()
+    orphans = orphan_summary(fact_sales_orphans(
+        stored["factSales"], stored["dimDate"], stored["dimCustomer"], stored["dimMovie"],
+        stored["dimStore"])).collect()
     if strict and (problems or orphans):
-        raise ValueError(f"rental checks failed: {problems} {orphans[:20]}")
+        raise ValueError(f"rental checks failed: {problems} {orphans}")
     for name in ["dimDate", "dimCustomer", "dimMovie", "dimStore", "factSales"]:
         table = f"{database}.{name}"
         if not spark.catalog.tableExists(table):
