@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from quaywise.operators.pick import greatest_per_key
 from quaywise.operators.profile import infer_text_types
+from quaywise.operators.select import project_by_position
 from quaywise.operators.upsert import keyed_upsert, partial_upsert, split_null_keys
 from quaywise.plans import schemas
 from quaywise.session import new_run_dir, new_run_name
@@ -50,8 +51,7 @@ def read_raw_history(spark: SparkSession, folder: str, multi_line: bool = True)
 def consolidate(raw: DataFrame) -> DataFrame:
     """Rows whose artist is not empty (a lone space counts), projected by position."""
     kept = raw.where(F.col(raw.columns[0]).isNotNull() & (F.col(raw.columns[0]) != ""))
-    return kept.select(*[F.col(f"`{raw.columns[i]}`") for i in schemas.HISTORY_POSITIONS]) \
-        .toDF(*schemas.HISTORY.fieldNames())
+    return project_by_position(kept, schemas.HISTORY_POSITIONS, schemas.HISTORY.fieldNames())
 
 
 def read_consolidated(spark: SparkSession, path: str, typed: bool = True,

@@ -6,7 +6,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quaywise.functions.time import calendar_parts, epoch_ms_to_second, epoch_ms_to_timestamp
-from quaywise.operators.constraints import key_violations, null_violations, orphan_keys
+from quaywise.operators.constraints import (
+    key_violations,
+    null_violations,
+    orphan_keys,
+    value_bound_violations,
+)
 from quaywise.operators.numbering import global_row_number
 from quaywise.operators.pick import greatest_per_key, smallest_per_key
 from quaywise.operators.upsert import keyed_upsert, greatest_upsert, split_null_keys
@@ -114,3 +119,11 @@ def test_failed_publish_leaves_previous_table(spark, scratch):
     assert sorted(r.x for r in spark.table(table).collect()) == [1, 2]
     publish_table(spark, spark.createDataFrame([(3,)], "x int"), table, root)
     assert [r.x for r in spark.table(table).collect()] == [3]
+
+
+def test_value_bounds(spark):
+    df = spark.createDataFrame([("Unknown", "1000.00", "7"), ("Male", "12.50", "40000"),
+                                (None, None, None)], "gender string, amount string, id string")
+    got = {(r["column_name"], r["rule"]): r["violations"] for r in value_bound_violations(
+        df, "t", {"gender": 6}, {"amount": "decimal(5,2)", "id": "smallint"}).collect()}
+    assert got == {("gender", "max_length"): 1, ("amount", "fits_type"): 1, ("id", "fits_type"): 1}
