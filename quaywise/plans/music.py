@@ -23,6 +23,7 @@ from quaywise.operators.constraints import key_violations, null_violations, viol
 from quaywise.operators.numbering import global_row_number, next_key_start
 from quaywise.operators.pick import greatest_per_key, smallest_per_key
 from quaywise.plans import schemas
+from quaywise.plans.concurrent import run_all
 from quaywise.session import new_run_dir, new_run_name
 from quaywise.sinks.tables import (
     append_from_version,
@@ -194,18 +195,20 @@ class WarehouseRun:
 
 
 def _counts(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
-    rows = [(n, spark.table(f"{database}.{n}").count()) for n in names]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    found = run_all({n: (lambda n=n: spark.table(f"{database}.{n}").count()) for n in names})
+    return spark.createDataFrame([(n, found[n]) for n in names], "table_name string, row_count bigint")
 
 
 def stage_music_inputs(spark: SparkSession, events: DataFrame, songs: DataFrame,
                        database: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Write both staging tables once with their declared types and read them back."""
     use_namespace(spark, database)
-    publish_table(spark, cast_to_schema(events, schemas.STAGING_EVENTS),
-                  f"{database}.staging_events", root)
-    publish_table(spark, cast_to_schema(songs, schemas.STAGING_SONGS),
-                  f"{database}.staging_songs", root)
+    run_all({
+        "events": lambda: publish_table(spark, cast_to_schema(events, schemas.STAGING_EVENTS),
+                                        f"{database}.staging_events", root),
+        "songs": lambda: publish_table(spark, cast_to_schema(songs, schemas.STAGING_SONGS),
+                                       f"{database}.staging_songs", root),
+    })
     return spark.table(f"{database}.staging_events"), spark.table(f"{database}.staging_songs")
 
 
@@ -226,11 +229,9 @@ def music_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame,
         "artist_table": artists_dim(staged_songs),
         "time_table": time_dim(staged_events),
     }
-    written: dict[str, str] = {}
-    for name, df in built.items():
-        path = new_version_path(root, f"{database}.{name}")
-        write_version(df, path)
-        written[name] = path
+    written = {name: new_version_path(root, f"{database}.{name}") for name in built}
+    run_all({name: (lambda name=name: write_version(built[name], written[name]))
+             for name in built})
     stored = {n: spark.read.parquet(p) for n, p in written.items()}
     violations = music_checks(stored)
     found = violations.collect()

@@ -28,6 +28,7 @@ from quaywise.operators.constraints import (
 )
 from quaywise.operators.numbering import global_row_number
 from quaywise.plans import schemas
+from quaywise.plans.concurrent import run_all
 from quaywise.session import new_run_dir, new_run_name
 from quaywise.sinks.tables import (
     create_table,
@@ -225,13 +226,11 @@ def rental_warehouse(spark: SparkSession, src: dict[str, DataFrame], database: s
     as_of = as_of or load_date()
     use_namespace(spark, database)
     built = build_rental_tables(src, as_of)
-    written = {}
-    for name, df in built.items():
-        path = new_version_path(root, f"{database}.{name}")
-        write_version(cast_to_schema(df, DECLARED[name]), path)
-        written[name] = spark.read.parquet(path)
-        written[name + "_path"] = path
-    stored = {n: written[n] for n in built}
+    paths = {name: new_version_path(root, f"{database}.{name}") for name in built}
+    run_all({name: (lambda name=name: write_version(cast_to_schema(built[name], DECLARED[name]),
+                                                    paths[name]))
+             for name in built})
+    stored = {n: spark.read.parquet(p) for n, p in paths.items()}
     problems = rental_checks(stored).collect()
     orphans = orphan_summary(fact_sales_orphans(
         stored["factSales"], stored["dimDate"], stored["dimCustomer"], stored["dimMovie"],
@@ -239,13 +238,9 @@ def rental_warehouse(spark: SparkSession, src: dict[str, DataFrame], database: s
     if strict and (problems or orphans):
         raise ValueError(f"rental checks failed: {problems} {orphans}")
     for name in ["dimDate", "dimCustomer", "dimMovie", "dimStore", "factSales"]:
-        table = f"{database}.{name}"
-        if not spark.catalog.tableExists(table):
-            create_table(spark, table, DECLARED[name], written[name + "_path"])
-        else:
-            point_table(spark, table, written[name + "_path"], DECLARED[name])
-    rows = [(n, spark.table(f"{database}.{n}").count()) for n in built]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+        point_table(spark, f"{database}.{name}", paths[name], DECLARED[name])
+    counts = run_all({n: (lambda n=n: spark.table(f"{database}.{n}").count()) for n in built})
+    return spark.createDataFrame([(n, counts[n]) for n in built], "table_name string, row_count bigint")
 
 
 # Jobs over a folder holding the normalised rental tables as Parquet.
