@@ -1,7 +1,7 @@
 """quaywise: warehouse ETL on Apache Spark.
 
 Typed ingestion of JSON and delimited files, star-schema builders with
-gap-free surrogate keys, keyed upserts, table contracts and safe table
+gap-free surrogate keys, keyed upserts, table constraint checks and safe table
 replacement, all expressed as DataFrame plans so that Catalyst and adaptive
 query execution choose the physical strategy.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listening-history queries, over ``play_log``."""
+"""SQL (DuckDB dialect) for the listening-history queries, over ``play_log``."""
 
 _HISTORY = "SELECT * FROM play_log WHERE artist IS NOT NULL AND artist <> ''"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the event-log queries, over ``play_log``."""
+"""SQL (DuckDB dialect) for the event-log queries, over ``play_log``."""
 
 _NUMERIC = ["itemInSession", "length", "registration", "sessionId", "status", "ts", "userId"]
 

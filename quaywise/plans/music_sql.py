@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the music queries return.
+"""SQL (DuckDB dialect) stating what the music queries return.
 
 Each constant reads the event log ``play_log`` and the catalogue
 ``song_catalog`` as tables and is used by the tests to check the Spark jobs.

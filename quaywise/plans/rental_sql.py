@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the rental queries return.
+"""SQL (DuckDB dialect) stating what the rental queries return.
 
 The statements read the normalised rental tables (payment, rental, inventory,
 film, film_language, renter, address, store, staff) by name. Validity dates
@@ -111,7 +111,7 @@ _TABLES = {
 }
 
 
-def _checks() -> str:
+def _constraint_checks() -> str:
     parts = []
     for name, (sql, key, required) in _TABLES.items():
         for c in required:
@@ -125,4 +125,4 @@ def _checks() -> str:
     return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") c WHERE violations > 0"
 
 
-RENTAL_CONSTRAINT_CHECK = _checks()
+RENTAL_CONSTRAINT_CHECK = _constraint_checks()

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bike-share queries, over table ``trips``."""
+"""SQL (DuckDB dialect) for the bike-share queries, over table ``trips``."""
 
 STATION_TRAFFIC = """
 WITH dep AS (SELECT from_station_id AS station_id, count(*) AS num_departures
