@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "quaywise", conf: dict | None = None) -> SparkSession:
     """Return a session configured for the library's jobs.
 
@@ -21,9 +21,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     time, and skew-join splitting protects the hot keys that event logs carry.
     Timestamps are read without a zone, so the session zone is pinned to UTC.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
