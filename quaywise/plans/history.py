@@ -25,7 +25,7 @@ from quaywise.operators.upsert import keyed_upsert, partial_upsert, split_null_k
 from quaywise.plans import schemas
 from quaywise.session import new_run_dir, new_run_name
 from quaywise.sinks.files import csv_quote_all_sink
-from quaywise.sinks.tables import publish_table, use_namespace
+from quaywise.sinks.tables import new_version_path, publish_table, use_namespace
 from quaywise.sources.delimited import csv_multi_file_scan
 from quaywise.sources.tables import parquet_table
 
@@ -226,7 +226,7 @@ def publish_lookup(spark: SparkSession, history: DataFrame, name: str, database:
 def history_query_tables(spark: SparkSession, raw_folder: str, database: str, root: str,
                          num_buckets: int | None = None) -> DataFrame:
     """Consolidate the raw files, then publish one keyed table per lookup question."""
-    history = consolidate_event_files(spark, raw_folder, f"{root}/event_datafile")
+    history = consolidate_event_files(spark, raw_folder, new_version_path(root, "event_datafile"))
     rows = []
     for name, *_ in LOOKUPS:
         rows.append((name, publish_lookup(spark, history, name, database, root, num_buckets).count()))

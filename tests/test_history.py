@@ -126,3 +126,17 @@ def test_song_lookup_reads_one_bucket(spark, sf_tiny, scratch):
                                    num_buckets=4)
     plan = table.where(F.col("song") == "y")._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of 4" in plan
+
+
+def test_history_query_tables_rerun_gives_same_tables(spark, scratch):
+    raw = _raw_rows(spark)
+    folder = f"{scratch}/raw_rerun"
+    (raw.coalesce(1).write.option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(f"{folder}/x"))
+    root = f"{scratch}/rerun_root"
+    first = sorted(tuple(r) for r in history.history_query_tables(spark, folder, "hist_rerun", root).collect())
+    tables = {n: normalized(spark.table(f"hist_rerun.{n}").collect()) for n, *_ in history.LOOKUPS}
+    second = sorted(tuple(r) for r in history.history_query_tables(spark, folder, "hist_rerun", root).collect())
+    assert first == second == [("session_items", 2), ("song_users", 2), ("user_session_items", 2)]
+    assert {n: normalized(spark.table(f"hist_rerun.{n}").collect()) for n, *_ in history.LOOKUPS} == tables

@@ -45,3 +45,17 @@ def test_date_key_and_week_edges(spark):
     rows = df.select(date_key("d"), iso_week("d"), is_weekend("d")).collect()
     assert [tuple(r) for r in rows] == [(20250215, 7, True), (20251229, 1, False),
                                         (20170101, 52, True), (20251130, 48, True)]
+
+
+def test_rental_warehouse_rerun_keeps_rows_and_keys(spark, sf_tiny, scratch):
+    import datetime
+    src = rental.sources(spark, sf_tiny)
+    day = datetime.date(2026, 1, 31)
+    root = f"{scratch}/rental_rerun"
+    first = sorted(tuple(r) for r in rental.rental_warehouse(spark, src, "rental_rerun", root, day).collect())
+    fact = sorted(tuple(r) for r in spark.table("rental_rerun.factSales").collect())
+    second = sorted(tuple(r) for r in rental.rental_warehouse(spark, src, "rental_rerun", root, day).collect())
+    assert first == second
+    assert sorted(tuple(r) for r in spark.table("rental_rerun.factSales").collect()) == fact
+    dims = spark.table("rental_rerun.dimStore").select("start_date", "end_date").distinct().collect()
+    assert [tuple(r) for r in dims] == [(day, day)]
