@@ -54,15 +54,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str,
     schema = T.StructType(df.schema.fields + [T.StructField("_part", T.IntegerType()),
                                               T.StructField("_pos", T.LongType())])
     stored = spark.read.schema(schema).parquet(path)
-    counts = sorted((r["_part"], r["count"]) for r in stored.groupBy("_part").count().collect())
+    by_part = dict((r["_part"], r["count"]) for r in stored.groupBy("_part").count().collect())
     offsets, running = [], start
-    for p, c in counts:
-        offsets.append((p, running))
-        running += c
-    # One row per range partition: a size bound that does not grow with the rows.
-    table = spark.createDataFrame(offsets, "_part int, _offset long")
-    return stored.join(F.broadcast(table), "_part", "inner").select(
-        *[F.col(f"`{c}`") for c in df.columns], (F.col("_offset") + F.col("_pos")).alias(name))
+    for p in range(max(by_part, default=-1) + 1):
+        offsets.append(running)
+        running += by_part.get(p, 0)
+    # One offset per range partition, passed as a single text literal that the
+    # optimizer folds into a constant array: one value looked up per row.
+    table = F.split(F.lit(",".join(str(o) for o in offsets) or "0"), ",").cast("array<bigint>")
+    offset = F.element_at(table, F.col("_part") + 1)
+    return stored.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (offset + F.col("_pos")).alias(name))
 
 
 def next_key_start(existing: DataFrame | None, key: str) -> int:
