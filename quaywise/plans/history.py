@@ -126,6 +126,13 @@ def keyed_history_by_title(history: DataFrame) -> DataFrame:
         .select("artist", "song_title", "length", "itemInSession")
 
 
+def _report_rejected(rejected: DataFrame, what: str) -> int:
+    """Count rows rejected for a NULL key part and log the count."""
+    n = rejected.count()
+    (log.warning if n else log.info)("rejected %d %s with a NULL key part", n, what)
+    return n
+
+
 def load_keyed_history(spark: SparkSession, history: DataFrame, table: str, root: str,
                        num_buckets: int | None = None) -> DataFrame:
     """Load history into the keyed table; rows already stored are outranked by the load.
@@ -134,7 +141,7 @@ def load_keyed_history(spark: SparkSession, history: DataFrame, table: str, root
     is bucketed and sorted on its key; replaying a load leaves it unchanged.
     """
     loaded, rejected = keyed_history(history)
-    log.info("rejected %d history rows with a NULL key part", rejected.count())
+    _report_rejected(rejected, "history rows")
     if spark.catalog.tableExists(table):
         loaded = keyed_upsert(spark.table(table), loaded, KEY)
     buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -156,7 +163,7 @@ def partial_upsert_keyed_history(spark: SparkSession, batch: DataFrame, table: s
     column the table lacks is rejected, and so is a row with a NULL key part.
     """
     ok, rejected = split_null_keys(batch, KEY)
-    log.info("rejected %d batch rows with a NULL key part", rejected.count())
+    _report_rejected(rejected, "batch rows")
     merged = partial_upsert(spark.table(table), ok, KEY)
     buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     publish_table(spark, merged, table, root, bucket_cols=KEY, sort_cols=KEY, num_buckets=buckets)

@@ -41,7 +41,7 @@ def _raw_rows(spark):
     rows = [
         ("Faithless", "Logged In", "Ann", "F", 4, "Lee", 495.3073, "paid", "Town, ST", "PUT",
          "NextSong", 1, 338, "Music Matters (Mark Knight Dub)", 200, 1000, 10),
-        (" ", "Logged In", "Bo", "M", 5, "Ray", 1.5, "free", ' "quoted" ', "PUT",
+        (" ", "Logged In", "Bo", "M", 5, "Ray", 1.5, "free", ' "quoted"\nline ', "PUT",
          "NextSong", 1, 338, 'Say "Hi", now', 200, 2000, 11),
         (None, "Logged In", "Cy", "M", 6, "Ng", None, "free", "X", "GET", "Home", 1, 338, None,
          200, 3000, 12),
@@ -70,7 +70,7 @@ def test_consolidate_keeps_spaces_and_quotes(spark, scratch):
     artists = sorted(r["artist"] for r in got.collect())
     assert artists == [" ", "Faithless", "Faithless"]
     row = got.where(F.col("artist") == " ").collect()[0]
-    assert row["location"] == ' "quoted" ' and row["song"] == 'Say "Hi", now'
+    assert row["location"] == ' "quoted"\nline ' and row["song"] == 'Say "Hi", now'
     texts = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".csv"))
     assert texts.startswith('"artist","firstName"')
     assert history.consolidated_row_count(spark, out).collect()[0][0] == 3

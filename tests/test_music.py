@@ -54,3 +54,36 @@ def test_warehouse_rerun_keeps_rows_and_ids(spark, sf_tiny, scratch):
     second = sorted(spark.table(f"{db}.songplays_table").collect())
     assert first == second
     assert spark.table(f"{db}.songplays_table").agg(F.max("songplay_id")).collect()[0][0] == len(first)
+
+
+def _events(spark, rows):
+    from quaywise.plans import schemas
+    cols = schemas.STAGING_EVENTS.fieldNames()
+    full = [tuple(r.get(c) for c in cols) for r in rows]
+    return spark.createDataFrame(full, schemas.STAGING_EVENTS)
+
+
+def test_songplays_on_built_rows(spark):
+    from quaywise.plans import schemas
+    # Made-up plays and catalogue rows for the test.
+    base = dict(page="NextSong", level="paid", location="Town", userAgent='"Agent"', sessionId=5)
+    events = _events(spark, [
+        dict(base, artist="A", song="Song", ts=1000999, userId=2, itemInSession=1),
+        dict(base, artist="A", song="Song", ts=1000001, userId=1, itemInSession=0),
+        dict(base, artist="B", song="Song", ts=2000000, userId=1, itemInSession=2),
+        dict(base, artist="A", song=None, ts=3000000, userId=1, itemInSession=3),
+        dict(base, artist="a", song="Song", ts=4000000, userId=1, itemInSession=4),
+        dict(base, artist="A", song="Song", ts=5000000, userId=1, itemInSession=5, page="Home"),
+    ])
+    songs = spark.createDataFrame([
+        ("AR1", None, None, None, "A", 1.0, 1, "SO1", "Song", 2000),
+        ("AR1", None, None, None, "A", 1.0, 1, "SO1", "Song", 2000),
+        ("AR2", None, None, None, "B", 1.0, 1, "SO2", "Song", 2000),
+    ], schemas.STAGING_SONGS)
+    got = [tuple(r) for r in music.songplays_fact(events, songs).orderBy("songplay_id").collect()]
+    # Both plays in second 1000 (user 1 first), each doubled by the repeated catalogue row;
+    # artist B matches its own row; NULL song, other case and other pages never match.
+    assert [(r[0], r[1].second, r[2], r[4]) for r in got] == [
+        (1, 40, 1, "SO1"), (2, 40, 1, "SO1"), (3, 40, 2, "SO1"), (4, 40, 2, "SO1"),
+        (5, 20, 1, "SO2")]
+    assert got[0][1].minute == 16
