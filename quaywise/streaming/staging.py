@@ -7,21 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quaywise.functions.casting import cast_text_value
 from quaywise.plans import schemas
-from quaywise.sources.json import MALFORMED_FILE, raise_on_malformed
+from quaywise.sources.json import MALFORMED_FILE, raise_on_malformed, typed_json_columns
 from quaywise.streaming.common import batch_table, overwrite_batch, start
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Typed columns from JSON text lines (keys matched ignoring case), plus a malformed marker."""
-    parsed = lines.where(F.trim("value") != "").select(
-        F.transform_keys(F.from_json("value", "map<string,string>"),
-                         lambda k, v: F.lower(k)).alias("_m"),
-        F.input_file_name().alias("_file"))
-    cols = [cast_text_value(F.col("_m")[f.name.lower()], f.dataType).alias(f.name)
-            for f in schema.fields]
-    return parsed.select(*cols, F.when(F.col("_m").isNull(), F.col("_file")).alias(MALFORMED_FILE))
+    kept = lines.where(F.trim("value") != "")
+    return kept.select(*typed_json_columns(F.col("value"), F.input_file_name(), schema))
 
 
 def log_staging_stream(spark: SparkSession, source: str, table: str, location: str,
