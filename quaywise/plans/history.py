@@ -84,7 +84,7 @@ def history_rows(events: DataFrame) -> DataFrame:
     return events.where(F.col("artist").isNotNull() & (F.col("artist") != ""))
 
 
-def _keyed_input(history: DataFrame) -> DataFrame:
+def keyed_input(history: DataFrame) -> DataFrame:
     return history.select(
         "artist", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
         F.col("length").cast("float").alias("length"), F.col("song").alias("song_title"),
@@ -102,7 +102,7 @@ def keyed_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     The row kept is the last write: greatest (sessionId, itemInSession), NULLs
     smallest, then the greatest names.
     """
-    ok, rejected = split_null_keys(_keyed_input(history), KEY)
+    ok, rejected = split_null_keys(keyed_input(history), KEY)
     table = greatest_per_key(ok, KEY, KEYED_ORDER, []).select(*KEYED_COLUMNS)
     return table, rejected
 
@@ -114,14 +114,14 @@ def reduce_keyed_batch(history: DataFrame) -> DataFrame:
 
 def keyed_history_items(history: DataFrame) -> DataFrame:
     """Second form: key (artist, title, length) carrying session and item position."""
-    ok, _ = split_null_keys(_keyed_input(history), KEY)
+    ok, _ = split_null_keys(keyed_input(history), KEY)
     return greatest_per_key(ok, KEY, ["sessionId", "itemInSession"], []) \
         .select("artist", "song_title", "length", "itemInSession", "sessionId")
 
 
 def keyed_history_by_title(history: DataFrame) -> DataFrame:
     """Key (artist, title) only: the same song at another length overwrites."""
-    ok, _ = split_null_keys(_keyed_input(history), KEY_BY_TITLE)
+    ok, _ = split_null_keys(keyed_input(history), KEY_BY_TITLE)
     return greatest_per_key(ok, KEY_BY_TITLE, ["sessionId", "itemInSession", "length"], []) \
         .select("artist", "song_title", "length", "itemInSession")
 

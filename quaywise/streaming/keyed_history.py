@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaywise.operators.pick import greatest_per_key
 from quaywise.operators.upsert import split_null_keys
-from quaywise.plans.history import KEY, KEYED_COLUMNS, KEYED_ORDER, _keyed_input, history_rows
+from quaywise.plans.history import KEY, KEYED_COLUMNS, KEYED_ORDER, keyed_input, history_rows
 from quaywise.sinks.tables import publish_table
 from quaywise.streaming.common import start
 
@@ -19,7 +19,7 @@ STORED = KEYED_COLUMNS + ["itemInSession"]
 def merge_history_batch(spark: SparkSession, batch: DataFrame, table: str, root: str,
                         num_buckets: int) -> None:
     """Keep, per key, the greater of the stored row and the batch's last write."""
-    ok, _ = split_null_keys(_keyed_input(history_rows(batch)), KEY)
+    ok, _ = split_null_keys(keyed_input(history_rows(batch)), KEY)
     reduced = greatest_per_key(ok, KEY, KEYED_ORDER, ["itemInSession"]).select(*STORED)
     if spark.catalog.tableExists(table):
         reduced = spark.table(table).select(*STORED).unionByName(reduced)
