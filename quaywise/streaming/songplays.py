@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywise.plans import schemas
@@ -15,20 +16,30 @@ def songplays_stream(events: DataFrame, songs: DataFrame, table: str, location:
                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Join each micro-batch of plays to the static catalogue and append numbered rows.
 
-    Ids continue after the largest id of the earlier batches, so they stay
-    gap-free across batches; a replayed batch renumbers from the same start
-    and rewrites only its own partition.
+    Ids continue after the last id of the previous batch, so they stay
+    gap-free across batches. Every batch records its last id in a one-row
+    partition of ``<table>_ids`` (empty batches carry the previous value), so
+    the next batch reads one tiny partition instead of scanning the fact. A
+    replayed batch renumbers from the same start and rewrites only its own
+    partitions.
     """
     spark = events.sparkSession
+    ids = f"{table}_ids"
     batch_table(spark, table, schemas.SONGPLAYS, location)
+    batch_table(spark, ids, T.StructType([T.StructField("last_id", T.LongType())]),
+                f"{location}_ids")
     rows = songplay_rows(events, songs)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        earlier = session.table(table).where(F.col("batch_id") < batch_id)
-        top = earlier.agg(F.max("songplay_id")).collect()[0][0]
-        numbered = number_songplays(batch, 1 if top is None else int(top) + 1)
+        previous = session.table(ids).where(F.col("batch_id") == batch_id - 1) \
+            .agg(F.max("last_id")).collect()[0][0]
+        start_id = 1 if previous is None else int(previous) + 1
+        numbered = number_songplays(batch, start_id)
         overwrite_batch(numbered, table, batch_id)
+        last = numbered.agg(F.max("songplay_id")).collect()[0][0]
+        last = start_id - 1 if last is None else int(last)
+        overwrite_batch(session.createDataFrame([(last,)], "last_id bigint"), ids, batch_id)
 
     return start(rows, append, checkpoint, available_now=available_now)
 
