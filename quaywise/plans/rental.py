@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywise.functions.casting import cast_to_schema
@@ -61,13 +61,8 @@ def revenue_preview(revenue: DataFrame, n: int = 5) -> DataFrame:
     of at most ``n`` rows per partition.
     """
     top = revenue.orderBy("date", "revenue").limit(n)
-    return top.select(
-        F.row_number().over(_preview_window()).cast("int").alias("rank"), "date", "revenue")
-
-
-def _preview_window():
-    from pyspark.sql import Window
-    return Window.orderBy("date", "revenue")
+    position = Window.orderBy("date", "revenue")
+    return top.select(F.row_number().over(position).cast("int").alias("rank"), "date", "revenue")
 
 
 def dim_date(payment: DataFrame) -> DataFrame:
