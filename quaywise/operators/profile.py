@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
 
@@ -27,10 +28,18 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     from one pass; NULLs are skipped and the deviation is NULL below two values.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
+    kinds = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"a{i}"),
+        # Integral columns (epoch milliseconds, ids) average through an exact
+        # decimal sum; a double sum over billions of large values drifts.
+        if isinstance(kinds.get(c), _INTEGRAL):
+            exact_sum = F.sum(F.col(f"`{c}`").cast("decimal(38,0)")).cast("double")
+            mean = F.try_divide(exact_sum, F.count(x).cast("double"))
+        else:
+            mean = F.avg(x)
+        aggs += [F.count(x).alias(f"n{i}"), mean.alias(f"a{i}"),
                  F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
                  F.max(x).alias(f"hi{i}")]
     wide = df.agg(*aggs)
