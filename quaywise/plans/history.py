@@ -23,9 +23,9 @@ from quaywise.operators.profile import infer_text_types
 from quaywise.operators.select import project_by_position
 from quaywise.operators.upsert import keyed_upsert, partial_upsert, split_null_keys
 from quaywise.plans import schemas
-from quaywise.session import new_run_dir, new_run_name
+from quaywise.session import new_run_dir
 from quaywise.sinks.files import csv_quote_all_sink
-from quaywise.sinks.tables import new_version_path, publish_table, use_namespace
+from quaywise.sinks.tables import new_version_path, publish_table, run_database, use_namespace
 from quaywise.sources.delimited import csv_multi_file_scan
 from quaywise.sources.tables import parquet_table
 
@@ -300,7 +300,7 @@ def _history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _run_space(spark: SparkSession) -> tuple[str, str]:
-    return use_namespace(spark, new_run_name("history")), new_run_dir(spark, "history")
+    return run_database(spark, "history"), new_run_dir(spark, "history")
 
 
 def load_keyed_history_job(spark: SparkSession, source_dir: str) -> DataFrame:

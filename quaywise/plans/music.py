@@ -24,8 +24,9 @@ from quaywise.operators.numbering import global_row_number, next_key_start
 from quaywise.operators.pick import greatest_per_key, smallest_per_key
 from quaywise.plans import schemas
 from quaywise.plans.concurrent import run_all
-from quaywise.session import new_run_dir, new_run_name
+from quaywise.session import new_run_dir
 from quaywise.sinks.tables import (
+    run_database,
     append_from_version,
     new_version_path,
     point_table,
@@ -340,13 +341,13 @@ def _after(events: DataFrame) -> DataFrame:
 
 def music_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     events, songs = _inputs(spark, source_dir)
-    database = use_namespace(spark, new_run_name("music"))
+    database = run_database(spark, "music")
     return music_warehouse(spark, events, songs, database, new_run_dir(spark, "music")).counts
 
 
 def music_warehouse_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
     events, songs = _inputs(spark, source_dir)
-    database = use_namespace(spark, new_run_name("music"))
+    database = run_database(spark, "music")
     root = new_run_dir(spark, "music")
     music_warehouse(spark, _before(events), songs, database, root)
     return music_warehouse_incremental(spark, _after(events), database, root)
@@ -355,7 +356,7 @@ def music_warehouse_incremental_job(spark: SparkSession, source_dir: str) -> Dat
 def songplays_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact over earlier plays, then append the later plays with continuing ids."""
     events, songs = _inputs(spark, source_dir)
-    database = use_namespace(spark, new_run_name("music"))
+    database = run_database(spark, "music")
     root = new_run_dir(spark, "music")
     table = f"{database}.songplays_table"
     publish_table(spark, songplays_fact(_before(events), songs), table, root)
@@ -369,7 +370,7 @@ def songplays_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def users_dim_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
     events = parquet_table(spark, source_dir, "play_log")
-    database = use_namespace(spark, new_run_name("music"))
+    database = run_database(spark, "music")
     root = new_run_dir(spark, "music")
     table = f"{database}.user_table"
     publish_table(spark, users_latest(_before(events)), table, root)
@@ -379,7 +380,7 @@ def users_dim_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def time_dim_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
     events = parquet_table(spark, source_dir, "play_log")
-    database = use_namespace(spark, new_run_name("music"))
+    database = run_database(spark, "music")
     root = new_run_dir(spark, "music")
     table = f"{database}.time_table"
     publish_table(spark, time_dim(_before(events)), table, root)

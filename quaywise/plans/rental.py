@@ -29,8 +29,9 @@ from quaywise.operators.constraints import (
 from quaywise.operators.numbering import global_row_number
 from quaywise.plans import schemas
 from quaywise.plans.concurrent import run_all
-from quaywise.session import new_run_dir, new_run_name
+from quaywise.session import new_run_dir
 from quaywise.sinks.tables import (
+    run_database,
     create_table,
     insert_by_position,
     new_version_path,
@@ -246,7 +247,7 @@ def sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def payment_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append payment revenue into a new typed table through its column list."""
-    database = use_namespace(spark, new_run_name("rental"))
+    database = run_database(spark, "rental")
     root = new_run_dir(spark, "rental")
     table = f"{database}.test_table"
     create_table(spark, table, schemas.REVENUE, new_version_path(root, table))
@@ -299,6 +300,6 @@ def rental_constraint_check_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def rental_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    database = new_run_name("rental")
+    database = run_database(spark, "rental")
     return rental_warehouse(spark, sources(spark, source_dir), database,
                             new_run_dir(spark, "rental"))

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from quaywise.operators.constraints import length_over
 from quaywise.plans import schemas
-from quaywise.session import new_run_dir, new_run_name
+from quaywise.session import new_run_dir
 from quaywise.sinks.tables import (
+    run_database,
     create_table,
     new_version_path,
     publish_table,
-    use_namespace,
 )
 from quaywise.sources.tables import parquet_table
 
@@ -110,7 +110,7 @@ def load_trips(spark: SparkSession, path: str, table: str, location: str) -> tup
 # Jobs over a folder holding the trips table as Parquet.
 
 def station_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    database = use_namespace(spark, new_run_name("traffic"))
+    database = run_database(spark, "traffic")
     return rebuild_station_traffic(spark, parquet_table(spark, source_dir, "trips"),
                                    f"{database}.station_traffic", new_run_dir(spark, "traffic"))
 
@@ -121,7 +121,7 @@ def trips_constraint_check_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def new_trips_table(spark: SparkSession) -> tuple[str, str]:
     """A fresh database and location for one trips load."""
-    database = use_namespace(spark, new_run_name("traffic"))
+    database = run_database(spark, "traffic")
     root = new_run_dir(spark, "traffic")
     return f"{database}.trips", new_version_path(root, "trips")
 

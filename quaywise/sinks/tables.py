@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quaywise.session import new_run_dir, new_run_name
+
 
 def use_namespace(spark: SparkSession, name: str, location: str | None = None,
                   set_current: bool = False) -> str:
@@ -29,6 +31,12 @@ def use_namespace(spark: SparkSession, name: str, location: str | None = None,
     return name
 
 
+def run_database(spark: SparkSession, prefix: str) -> str:
+    """Create a uniquely named database for one job run, stored in the shared folder."""
+    name = new_run_name(prefix)
+    return use_namespace(spark, name, location=new_run_dir(spark, f"{prefix}-database"))
+
+
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
     spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{name}")
 

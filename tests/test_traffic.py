@@ -1,5 +1,3 @@
-import os
-
 from quaywise.plans import traffic, traffic_sql
 from tests.oracle import assert_same_rows
 
