@@ -167,8 +167,19 @@ def time_dim(events: DataFrame) -> DataFrame:
 
 
 def new_seconds(stored: DataFrame, batch_events: DataFrame) -> DataFrame:
-    """Time rows for the batch's seconds that the stored dimension lacks."""
-    return time_dim(batch_events).join(stored.select("start_time"), "start_time", "left_anti")
+    """Time rows for the batch's seconds that the stored dimension lacks.
+
+    Only stored seconds inside the batch's time range can collide, so the
+    stored side is first cut to that range (a filter the Parquet scan applies)
+    and the anti-join compares the overlap, not the whole dimension.
+    """
+    batch = time_dim(batch_events)
+    low, high = batch_events.agg(F.min("ts"), F.max("ts")).collect()[0]
+    if low is None:
+        return batch
+    overlap = stored.select("start_time").where(F.col("start_time").between(
+        epoch_ms_to_second(F.lit(low)), epoch_ms_to_second(F.lit(high))))
+    return batch.join(overlap, "start_time", "left_anti")
 
 
 def music_checks(tables: dict[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from quaywise.operators.constraints import (
     orphan_keys,
     value_bound_violations,
 )
-from quaywise.operators.numbering import global_row_number
+from quaywise.operators.numbering import global_row_number, surrogate_key
 from quaywise.operators.pick import greatest_per_key, smallest_per_key
 from quaywise.operators.upsert import keyed_upsert, greatest_upsert, split_null_keys
 from quaywise.plans import schemas
@@ -127,3 +127,12 @@ def test_value_bounds(spark):
     got = {(r["column_name"], r["rule"]): r["violations"] for r in value_bound_violations(
         df, "t", {"gender": 6}, {"amount": "decimal(5,2)", "id": "smallint"}).collect()}
     assert got == {("gender", "max_length"): 1, ("amount", "fits_type"): 1, ("id", "fits_type"): 1}
+
+
+def test_surrogate_keys_continue_after_existing(spark):
+    existing = spark.createDataFrame([(1,), (7,)], "id long")
+    batch = spark.createDataFrame([("b",), ("a",), (None,)], "v string")
+    got = sorted((r["id"], r["v"]) for r in surrogate_key(batch, existing, "id", ["v"]).collect())
+    assert got == [(8, "a"), (9, "b"), (10, None)]
+    fresh = surrogate_key(batch, spark.createDataFrame([], "id long"), "id", ["v"])
+    assert sorted(r["id"] for r in fresh.collect()) == [1, 2, 3]

@@ -4,7 +4,7 @@ from tests.oracle import duck, normalized
 
 def test_results_ignore_session_time_zone(spark, sf_tiny):
     jobs = [music.time_dim_job, music.users_dim_job, rental.dim_date_job,
-            rental.payment_revenue_job]
+            rental.payment_revenue_job, music.time_dim_incremental_job]
     before = [normalized(job(spark, sf_tiny).collect()) for job in jobs]
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
