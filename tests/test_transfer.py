@@ -38,3 +38,12 @@ def test_copy_file_to_file_writes_beside_source(spark, scratch):
     assert first[0] == '"FirstName","LastName"'
     with pytest.raises(ValueError):
         transfer.copy_file_to_file(spark, src, src)
+
+
+def test_map_columns_casts_and_truncates(spark):
+    from quaywise.operators.select import map_columns, project_by_position
+    df = spark.createDataFrame([("Annabelle", "42", "x")], "a string, b string, c string")
+    out = map_columns(df, [("b", "age", "int"), ("a", "name", "string")], max_lengths={"name": 4})
+    assert out.columns == ["age", "name"] and [tuple(r) for r in out.collect()] == [(42, "Anna")]
+    picked = project_by_position(df, [2, 0], ["third", "first"])
+    assert [tuple(r) for r in picked.collect()] == [("x", "Annabelle")]
