@@ -87,3 +87,27 @@ def test_songplays_on_built_rows(spark):
         (1, 40, 1, "SO1"), (2, 40, 1, "SO1"), (3, 40, 2, "SO1"), (4, 40, 2, "SO1"),
         (5, 20, 1, "SO2")]
     assert got[0][1].minute == 16
+
+
+def test_music_checks_report_seeded_violations(spark):
+    from quaywise.plans import schemas
+    # Made-up rows for the test: a user without a first name, a repeated song id,
+    # an artist without a name and a repeated second.
+    users = spark.createDataFrame([(1, None, "Lee", "F", "paid"), (2, "Bo", "Ray", "M", "free")],
+                                  schemas.USERS)
+    songs = spark.createDataFrame([("S1", "T", "A1", 2000, 1.0), ("S1", "U", "A1", 2001, 2.0),
+                                   (None, "V", "A2", 0, 3.0)], schemas.SONGS)
+    artists = spark.createDataFrame([("A1", None, "", None, None)], schemas.ARTISTS)
+    import datetime
+    t = datetime.datetime(2025, 12, 29, 10, 0, 0)
+    times = spark.createDataFrame([(t, 10, 29, 1, 12, 2025, 1), (t, 10, 29, 1, 12, 2025, 1)],
+                                  schemas.TIMES)
+    plays = spark.createDataFrame([(1, t, None, "paid", "S1", "A1", 5, "X", "Y")], schemas.SONGPLAYS)
+    got = sorted(tuple(r) for r in music.music_checks({
+        "songplays_table": plays, "user_table": users, "song_table": songs,
+        "artist_table": artists, "time_table": times}).collect())
+    assert got == [("artist_table", "name", "not_null", 1),
+                   ("song_table", "song_id", "primary_key", 3),
+                   ("songplays_table", "user_id", "not_null", 1),
+                   ("time_table", "start_time", "primary_key", 2),
+                   ("user_table", "first_name", "not_null", 1)]
