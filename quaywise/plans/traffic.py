@@ -9,7 +9,7 @@ joined. The trips themselves are never joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise.operators.constraints import length_over
@@ -101,10 +101,12 @@ def load_trips(spark: SparkSession, path: str, table: str, location: str) -> tup
     missing = F.lit(False)
     for c in REQUIRED:
         missing = missing | F.col(c).isNull()
-    flagged = rows.withColumn("_rejected", missing)
+    # The rejected rows are counted while the valid ones are written: one read.
+    seen = Observation("trips_load")
+    flagged = rows.withColumn("_rejected", missing) \
+        .observe(seen, F.count_if(F.col("_rejected")).alias("rejected"))
     flagged.where(~F.col("_rejected")).drop("_rejected").write.insertInto(table)
-    rejected = flagged.where(F.col("_rejected")).count()
-    return spark.table(table), rejected
+    return spark.table(table), int(seen.get["rejected"])
 
 
 # Jobs over a folder holding the trips table as Parquet.

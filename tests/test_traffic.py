@@ -41,3 +41,22 @@ def test_station_traffic_keeps_renamed_station(spark):
     got = sorted(tuple(r) for r in traffic.station_traffic(df).collect())
     # Station 3 only sends bikes, so it drops out.
     assert got == [(1, "One", 2, 2), (1, "One (old)", 2, 2), (2, "Two", 1, 2)]
+
+
+def test_trip_load_rejects_missing_required_values(spark, scratch):
+    import os
+    folder = f"{scratch}/trip_csv"
+    os.makedirs(folder)
+    # Made-up trips for the test; the second lacks its end time.
+    with open(f"{folder}/trips.csv", "w") as fh:
+        fh.write("trip_id,start_time,end_time,bikeid,tripduration,from_station_id,from_station_name,"
+                 "to_station_id,to_station_name,usertype,gender,birthyear\n")
+        fh.write("1,2025-05-01 10:00:00.250000,2025-05-01 10:10:00,5,600.00,1,A ,2,B,,,\n")
+        fh.write("2,2025-05-01 11:00:00,,5,60.00,1,A,2,B,Customer,Unknown,1900\n")
+        fh.write("1,2025-05-01 10:00:00.250000,2025-05-01 10:10:00,5,600.00,1,A ,2,B,,,\n")
+    spark.sql("CREATE DATABASE IF NOT EXISTS trips_t")
+    loaded, rejected = traffic.load_trips(spark, folder, "trips_t.trips", f"{scratch}/trips_t/trips")
+    rows = loaded.collect()
+    assert rejected == 1 and len(rows) == 2
+    assert rows[0]["from_station_name"] == "A " and rows[0]["start_time"].microsecond == 250000
+    assert rows[0]["usertype"] is None
