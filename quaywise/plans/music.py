@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quaywise.functions.casting import cast_to_schema
@@ -242,8 +242,10 @@ def music_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame,
         "time_table": time_dim(staged_events),
     }
     written = {name: new_version_path(root, f"{database}.{name}") for name in built}
-    run_all({name: (lambda name=name: write_version(built[name], written[name]))
-             for name in built})
+    rows = {name: Observation(f"rows_{name}") for name in built}
+    run_all({name: (lambda name=name: write_version(
+        built[name].observe(rows[name], F.count(F.lit(1)).alias("n")), written[name]))
+        for name in built})
     stored = {n: spark.read.parquet(p) for n, p in written.items()}
     violations = music_checks(stored)
     found = violations.collect()
@@ -251,8 +253,9 @@ def music_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame,
         raise ValueError(f"constraint violations: {found}")
     for name, path in written.items():
         point_table(spark, f"{database}.{name}", path, stored[name].schema)
-    return WarehouseRun(_counts(spark, database, TABLES),
-                        spark.createDataFrame(found, violations.schema))
+    counts = spark.createDataFrame([(n, int(rows[n].get["n"])) for n in TABLES],
+                                   "table_name string, row_count bigint")
+    return WarehouseRun(counts, spark.createDataFrame(found, violations.schema))
 
 
 def music_warehouse_incremental(spark: SparkSession, batch_events: DataFrame,

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywise.functions.casting import cast_to_schema
@@ -223,9 +223,10 @@ def rental_warehouse(spark: SparkSession, src: dict[str, DataFrame], database: s
     use_namespace(spark, database)
     built = build_rental_tables(src, as_of)
     paths = {name: new_version_path(root, f"{database}.{name}") for name in built}
-    run_all({name: (lambda name=name: write_version(cast_to_schema(built[name], DECLARED[name]),
-                                                    paths[name]))
-             for name in built})
+    rows = {name: Observation(f"rows_{name}") for name in built}
+    run_all({name: (lambda name=name: write_version(
+        cast_to_schema(built[name], DECLARED[name]).observe(rows[name], F.count(F.lit(1)).alias("n")),
+        paths[name])) for name in built})
     stored = {n: spark.read.parquet(p) for n, p in paths.items()}
     problems = rental_checks(stored).collect()
     orphans = orphan_summary(fact_sales_orphans(
@@ -235,8 +236,8 @@ def rental_warehouse(spark: SparkSession, src: dict[str, DataFrame], database: s
         raise ValueError(f"rental checks failed: {problems} {orphans}")
     for name in ["dimDate", "dimCustomer", "dimMovie", "dimStore", "factSales"]:
         point_table(spark, f"{database}.{name}", paths[name], DECLARED[name])
-    counts = run_all({n: (lambda n=n: spark.table(f"{database}.{n}").count()) for n in built})
-    return spark.createDataFrame([(n, counts[n]) for n in built], "table_name string, row_count bigint")
+    return spark.createDataFrame([(n, int(rows[n].get["n"])) for n in built],
+                                 "table_name string, row_count bigint")
 
 
 # Jobs over a folder holding the normalised rental tables as Parquet.
