@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,13 +219,19 @@ LOOKUPS = [
 
 
 def publish_lookup(spark: SparkSession, history: DataFrame, name: str, database: str, root: str,
-                   num_buckets: int | None = None) -> DataFrame:
-    """Build one lookup table and store it grouped by its key, sorted for its lookup."""
+                   num_buckets: int | None = None, rows: Observation | None = None) -> DataFrame:
+    """Build one lookup table and store it grouped by its key, sorted for its lookup.
+
+    With ``rows`` the number of stored rows is observed during the write.
+    """
     _, build, buckets_by, sort_by = next(x for x in LOOKUPS if x[0] == name)
     use_namespace(spark, database)
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{database}.{name}"
-    publish_table(spark, build(history), table, root, bucket_cols=buckets_by,
+    built = build(history)
+    if rows is not None:
+        built = built.observe(rows, F.count(F.lit(1)).alias("n"))
+    publish_table(spark, built, table, root, bucket_cols=buckets_by,
                   sort_cols=sort_by, num_buckets=n)
     return spark.table(table)
 
@@ -234,10 +240,12 @@ def history_query_tables(spark: SparkSession, raw_folder: str, database: str, ro
                          num_buckets: int | None = None) -> DataFrame:
     """Consolidate the raw files, then publish one keyed table per lookup question."""
     history = consolidate_event_files(spark, raw_folder, new_version_path(root, "event_datafile"))
-    rows = []
+    counts = []
     for name, *_ in LOOKUPS:
-        rows.append((name, publish_lookup(spark, history, name, database, root, num_buckets).count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+        seen = Observation(f"rows_{name}")
+        publish_lookup(spark, history, name, database, root, num_buckets, rows=seen)
+        counts.append((name, int(seen.get["n"])))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def _one_value(df: DataFrame, column: str) -> DataFrame:
