@@ -49,3 +49,10 @@ def test_station_traffic_never_joins_trip_rows(spark, sf_tiny):
     assert plan.count("HashAggregate") >= 6
     assert "SortMergeJoin" not in plan or "Exchange hashpartitioning(station_id" in plan
     assert "trip_id" not in plan
+
+
+def test_row_picking_limits_before_the_shuffle(spark, sf_tiny):
+    plan = _plan(music.users_dim_job(spark, sf_tiny))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(userId" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
