@@ -3,9 +3,9 @@
 The raw files are merged by one recursive CSV scan (no driver-side file
 loop), filtered to rows that name an artist, projected by position and
 written as one quoted CSV dataset. Keyed tables keep the last write per key
-by an explicit ordering, computed with pre-aggregating struct maxima; they are
+by an explicit ordering, reduced per key before the shuffle; they are
 stored bucketed on their lookup key and sorted by their clustering columns so
-that a lookup reads one bucket. Defaults that depend on the data (the first
+that a single-column lookup reads one bucket. Defaults that depend on the data (the first
 session with a fourth item, the most played title) are single-row aggregates
 joined back to the history, so no value travels through the driver.
 """

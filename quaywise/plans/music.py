@@ -2,9 +2,9 @@
 
 The fact joins song plays to the catalogue on exact title and artist name and
 numbers the rows gap-free in time order. Dimensions keep one row per key by an
-explicit "latest" or "lowest" rule (computed with pre-aggregating struct
-maxima, so the shop-radio listener that holds a tenth of the log is no hot
-spot); the ``*_literal`` forms keep every inserted row. The warehouse job
+explicit "latest" or "lowest" rule (reduced per key on each map task before
+the shuffle, so the shop-radio listener that holds a tenth of the log is no
+hot spot); the ``*_literal`` forms keep every inserted row. The warehouse job
 stages both inputs once, writes every table to a new version folder, checks
 the declared NOT NULL and primary-key rules on what it wrote, then repoints all
 five tables.
