@@ -1,8 +1,8 @@
 """Keyed tables: loading with last-write-wins, merging later batches.
 
 A DataFrame has no write order, so "last" is always an explicit ordering.
-Merges are plain anti-joins and full outer joins on the key; when the stored
-table is bucketed on that key, only the batch side is shuffled.
+Merges are plain anti-joins and full outer joins on the key. When the batch's
+keys are small, Spark broadcasts them and the stored table is only scanned.
 """
 
 from __future__ import annotations
