@@ -53,3 +53,18 @@ def test_keyed_upsert_replaces_batch_keys(spark, stored, batch):
     batch_keys = {r[0] for r in reduced}
     want = sorted([r for r in current if r[0] not in batch_keys] + reduced)
     assert sorted(tuple(r) for r in got) == want
+
+
+@CHECK
+@given(stored=ROWS, batch=ROWS)
+def test_partial_upsert_keeps_omitted_columns(spark, stored, batch):
+    from quaywise.operators.upsert import partial_upsert
+    current = _expected(stored, True)
+    supplied = [(k, v) for k, _, v in _expected(batch, True)]
+    got = partial_upsert(spark.createDataFrame(current, SCHEMA),
+                         spark.createDataFrame(supplied, "k string, v string"), ["k"]).collect()
+    by_key = {k: (k, o, v) for k, o, v in current}
+    for k, v in supplied:
+        o = by_key[k][1] if k in by_key else None
+        by_key[k] = (k, o, v)
+    assert sorted(tuple(r) for r in got) == sorted(by_key.values())
