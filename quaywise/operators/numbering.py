@@ -32,12 +32,15 @@ def _sort_order(c: Column | str) -> Column:
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str,
                       start: int = 1, num_partitions: int | None = None,
-                      seed: int = 17, work_dir: str | None = None) -> DataFrame:
+                      seed: int = 17, work_dir: str | None = None,
+                      keep: Sequence[str] | None = None) -> DataFrame:
     """Add column ``name`` numbering all rows ``start..start+N-1`` in ``order``.
 
     Rows equal in every ordering column take their numbers in any order. The
     sorted rows are stored under ``work_dir`` (by default a new folder below
     the shared working folder), so the result is stable across actions.
+    ``keep`` names the columns to return (all by default); only those are
+    written, although every ordering column takes part in the sort.
     """
     spark = df.sparkSession
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -45,14 +48,16 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str,
     sort_cols = [_sort_order(c) for c in order]
     part = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    kept = list(keep) if keep is not None else list(df.columns)
     (df.withColumn("_tie", F.rand(seed))
      .repartitionByRange(n, *sort_cols, F.col("_tie"))
      .sortWithinPartitions(*sort_cols, F.col("_tie"))
-     .select(*[F.col(f"`{c}`") for c in df.columns],
+     .select(*[F.col(f"`{c}`") for c in kept],
              part.alias("_part"), position.alias("_pos"))
      .write.parquet(path))
-    schema = T.StructType(df.schema.fields + [T.StructField("_part", T.IntegerType()),
-                                              T.StructField("_pos", T.LongType())])
+    fields = {f.name: f for f in df.schema.fields}
+    schema = T.StructType([fields[c] for c in kept] + [T.StructField("_part", T.IntegerType()),
+                                                       T.StructField("_pos", T.LongType())])
     stored = spark.read.schema(schema).parquet(path)
     by_part = dict((r["_part"], r["count"]) for r in stored.groupBy("_part").count().collect())
     offsets, running = [], start
@@ -63,7 +68,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str,
     # optimizer folds into a constant array: one value looked up per row.
     table = F.split(F.lit(",".join(str(o) for o in offsets) or "0"), ",").cast("array<bigint>")
     offset = F.element_at(table, F.col("_part") + 1)
-    return stored.select(*[F.col(f"`{c}`") for c in df.columns],
+    return stored.select(*[F.col(f"`{c}`") for c in kept],
                          (offset + F.col("_pos")).alias(name))
 
 

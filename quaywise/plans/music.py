@@ -73,7 +73,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def number_songplays(rows: DataFrame, start: int = 1) -> DataFrame:
     """Serial ids in time, user, session, item and song order, then the other columns."""
-    numbered = global_row_number(rows, SONGPLAY_ORDER, "songplay_id", start=start)
+    numbered = global_row_number(rows, SONGPLAY_ORDER, "songplay_id", start=start,
+                                 keep=SONGPLAY_COLUMNS[1:])
     return numbered.select(*SONGPLAY_COLUMNS)
 
 
