@@ -29,6 +29,7 @@ from quaywise.sources.tables import parquet_table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 ROUNDS = 60
+TEXTS_AT_ONCE = 512
 WEIGHT_STEP = 0.5
 TOKENIZER = "word_bpe_49k.json"
 
@@ -48,10 +49,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
         closing = np.array([end_id], dtype="<u4").tobytes()
         seen = np.zeros(sequence_tokens + 1, dtype=np.int64)
         task = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (b.iloc[at:at + TEXTS_AT_ONCE] for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode(text or "") + closing
+            for doc_id, ids in zip(batch["doc_id"], encode([t or "" for t in batch["text"]]), strict=True):
+                ids += closing
                 for piece, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
                     part = ids[at:at + 4 * sequence_tokens]
                     length = len(part) // 4

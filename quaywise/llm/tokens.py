@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from itertools import accumulate, chain
 
 import numpy as np
 
@@ -31,8 +32,8 @@ def split_text(text: str) -> list[str]:
     return PLAIN_PIECES.findall(text) if "<|" in text else SHORT_PIECES.findall(text.lower())
 
 
-def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
-    """A function from text to its ids as little-endian unsigned 32-bit numbers.
+def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids as little-endian unsigned 32-bit numbers.
 
     Encoded pieces are remembered; the memory is emptied when it grows too large.
     """
@@ -42,17 +43,18 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     known: dict[str, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        pieces = split_text(text)
-        new = [p for p in set(pieces) if p not in known]
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(pieces))
-            for at in range(0, len(new), 1024):
-                part = new[at:at + 1024]
-                for piece, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                    known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join([known[p] for p in pieces])
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [split_text(t) for t in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set().union(*split).difference(known))
+        for at in range(0, len(new), 8192):
+            part = new[at:at + 8192]
+            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            ids = [f.ids for f in found]
+            flat = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
+            ends = [0, *accumulate(4 * len(i) for i in ids)]
+            known.update(zip(part, map(flat.__getitem__, map(slice, ends, ends[1:])), strict=False))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
     return encode
