@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -79,8 +80,10 @@ class Vocabulary:
         self.spelled = -smoothness * np.log(size) * 2
         self.known = np.zeros(1 << 22, dtype=bool)
         self.known[(self.hashes * MULTIPLIER) >> np.uint64(42)] = True
-        self.bytes = {i: p.replace(SPACE, " ").encode() for i, p in zip(plain, pieces, strict=True)} | {
-            self.first_byte + b: bytes([b]) for b in range(256)}
+        self.bytes = [b""] * size
+        for i, piece in zip(plain, pieces, strict=True):
+            self.bytes[i] = piece.replace(SPACE, " ").encode()
+        self.bytes[self.first_byte:self.first_byte + 256] = [bytes([b]) for b in range(256)]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``hashes`` that are pieces, and which."""
@@ -98,6 +101,7 @@ class Lattice:
     piece: np.ndarray  # per edge
     target: np.ndarray  # next node, or -1 at the end of the word
     chance: np.ndarray  # of the edge, given its start
+    log: np.ndarray  # of that chance
     upto: np.ndarray  # summed chances of the node's edges up to this one
     first: np.ndarray  # first edge of each node
 
@@ -108,14 +112,16 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> Lattice:
     ends = np.cumsum(lengths)
     to_end = np.repeat(ends, lengths) - np.arange(len(chars))  # characters left, this one included
     nodes, pieces, weights, sizes = [], [], [], []
-    code = np.zeros(len(chars), dtype=np.uint64)
+    here, code = np.arange(len(chars)), np.zeros(len(chars), dtype=np.uint64)
     single = np.zeros(len(chars), dtype=bool)
     for n in range(1, vocabulary.longest + 1):
-        here = np.flatnonzero(to_end >= n) if n > 1 else np.arange(len(chars))
+        if n > 1:
+            fits = np.flatnonzero(to_end[here] >= n)
+            here, code = here[fits], code[fits]
         if not len(here):
             break
-        code[here] = code[here] * MULTIPLIER + chars[here + n - 1] + np.uint64(1)
-        found, which = vocabulary.find(code[here])
+        code = code * MULTIPLIER + chars[here + n - 1] + np.uint64(1)
+        found, which = vocabulary.find(code)
         nodes.append(here[found])
         pieces.append(vocabulary.ids[which])
         weights.append(vocabulary.weights[which])
@@ -128,8 +134,9 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> Lattice:
             pieces.append(np.where(point < 128, vocabulary.first_byte + point, point + TEXT_BYTES))
             weights.append(np.full(len(spelled), vocabulary.spelled))
             sizes.append(np.ones(len(spelled), dtype=np.int64))
-    node, piece, weight, size = map(np.concatenate, (nodes, pieces, weights, sizes))
-    order = np.lexsort((-size, node))  # long pieces are likely, so they come first
+    # long pieces are likely, so they come first
+    node, piece, weight, size = (np.concatenate(x[::-1]) for x in (nodes, pieces, weights, sizes))
+    order = np.argsort(node, kind="stable")
     node, piece, weight, size = node[order], piece[order], weight[order], size[order]
     last = size == to_end[node]
     target = np.where(last, len(chars), node + size)
@@ -144,12 +151,13 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> Lattice:
         high = np.maximum.reduceat(value, begins)
         spread = np.exp(value - np.repeat(high, np.diff(begins, append=len(edges))))
         total[node[edges][begins]] = high + np.log(np.add.reduceat(spread, begins))
-    chance = np.exp(weight + total[target] - total[node])
+    log = weight + total[target] - total[node]
+    chance = np.exp(log)
     first = np.searchsorted(node, np.arange(len(chars) + 1))
     running = np.cumsum(chance)
     within = running - np.concatenate([[0.0], running])[first[node]]
     within[first[1:] - 1] = 2.0
-    return Lattice(ends - lengths, piece, np.where(last, -1, target), chance, within, first)
+    return Lattice(ends - lengths, piece, np.where(last, -1, target), chance, log, within, first)
 
 
 @dataclass
@@ -191,11 +199,11 @@ class Sampler:
     """Draws distinct paths for all texts of a batch."""
 
     def __init__(self, texts: list[str], row_keys: np.ndarray, vocabulary: Vocabulary) -> None:
-        numbers: dict[str, int] = {}
-        found = [[numbers.setdefault(w, len(numbers)) for w in WORD.findall(
-            SPACE + t.replace(SPACE, MARK).replace(" ", SPACE))] if t else [] for t in texts]
+        found = [WORD.findall(SPACE + t.replace(SPACE, MARK).replace(" ", SPACE)) if t else [] for t in texts]
         counts = np.array([len(f) for f in found])
-        which = np.fromiter((w for f in found for w in f), dtype=np.int64, count=int(counts.sum()))
+        numbers = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(found)))}
+        which = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), dtype=np.int64,
+                            count=int(counts.sum()))
         self.lattice = build_lattice(list(numbers), vocabulary)
         self.text_of = np.repeat(np.arange(len(texts)), counts)
         self.first_word = np.concatenate([[0], np.cumsum(counts)])
@@ -214,7 +222,7 @@ class Sampler:
         chance = self.lattice.chance[edge]
         text = self.text_of[word]
         begin = np.searchsorted(text, np.arange(len(limit) + 1))
-        log = np.log(chance)
+        log = self.lattice.log[edge]
         running = np.cumsum(log) - log
         prefix = running - running[begin[text]]
         aside = np.full(len(word), -np.inf)
@@ -294,8 +302,7 @@ def spelled_out(pieces: np.ndarray, first_byte: int) -> np.ndarray:
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that a segmentation came from."""
-    table = vocabulary.bytes
-    return b"".join([table[i] for i in ids.tolist()])[1:].decode()
+    return b"".join(map(vocabulary.bytes.__getitem__, ids.tolist()))[1:].decode()
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES,
@@ -329,7 +336,7 @@ def segmented(texts: list[str], doc_ids: pd.Series, vocabulary: Vocabulary, samp
     rows = []
     for k, path in enumerate(paths):
         pieces = sampler.lattice.piece[path.edge]
-        log = np.log(sampler.lattice.chance[path.edge])
+        log = sampler.lattice.log[path.edge]
         for i, text in enumerate(texts):
             a, b = path.begin[i], path.begin[i + 1]
             if a == b and (k or text):
