@@ -31,6 +31,7 @@ END_ID = 1
 ROUNDS = 60
 TEXTS_AT_ONCE = 512
 WEIGHT_STEP = 0.5
+LONG_FIRST = 1.1  # long pieces are hard to place, so they are worth more per token
 TOKENIZER = "word_bpe_49k.json"
 
 Filling = tuple[tuple[int, int], ...]  # (length, how often) in order of position
@@ -68,8 +69,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
 
 
 def best_filling(values: np.ndarray, lengths: np.ndarray, capacity: int) -> list[int]:
-    """Knapsack: the lengths, each taken once at most, of greatest total value that fit."""
-    best = np.zeros(capacity + 1)
+    """Knapsack: the lengths, each taken once at most, of greatest total value that fill it exactly."""
+    best = np.full(capacity + 1, -np.inf)
+    best[0] = 0.0
     taken = np.zeros((len(lengths), capacity + 1), dtype=bool)
     for i, (length, value) in enumerate(zip(lengths, values, strict=True)):
         with_it = best[:capacity + 1 - length] + value
@@ -89,7 +91,7 @@ def programmed_fillings(counts: np.ndarray, capacity: int, rounds: int = ROUNDS)
 
     Each round prices a length by its size, less the more of it is already covered,
     and uses the best filling for half of what its scarcest length still allows.
-    Only fillings without a gap are kept: they cannot waste a token.
+    Fillings leave no gap, so they cannot waste a token.
     """
     left = counts.astype(np.int64).copy()
     fillings: dict[Filling, int] = {}
@@ -99,9 +101,9 @@ def programmed_fillings(counts: np.ndarray, capacity: int, rounds: int = ROUNDS)
         if not len(lengths):
             break
         covered = 1 - left[lengths] / counts[lengths]
-        prices = lengths * np.exp(-WEIGHT_STEP * covered / 100)
+        prices = lengths ** LONG_FIRST * np.exp(-WEIGHT_STEP * covered)
         chosen = best_filling(prices, lengths, capacity)
-        if sum(chosen) < capacity:
+        if not chosen:
             break
         times = int(left[chosen].min() + 1) // 2
         left[chosen] -= times
