@@ -93,16 +93,22 @@ def fit_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUA
                 yield pd.DataFrame({"lang": part["lang"].to_numpy(), "bits": [b.tobytes() for b in bits]})
 
     rows = sorted(map(tuple, sample.mapInPandas(run, "lang string, bits binary").collect()))
-    found = np.unpackbits(np.array([np.frombuffer(b, dtype=np.uint8) for _, b in rows]), axis=1).astype(np.float32)
-    found /= np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+    bits = np.array([np.frombuffer(b, dtype=np.uint8) for _, b in rows])
+
+    def scaled(part: np.ndarray) -> np.ndarray:
+        """Presence vectors of length one; unpacked in small parts, since they are wide."""
+        found = np.unpackbits(part, axis=1).astype(np.float32)
+        return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+
     languages = sorted(counts)
     of = np.array([languages.index(lang) for lang, _ in rows])
     each = max(1, landmarks // len(languages))
-    marks = found[np.concatenate([np.flatnonzero(of == k)[:each] for k in range(len(languages))])]
+    marks = scaled(bits[np.concatenate([np.flatnonzero(of == k)[:each] for k in range(len(languages))])])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     solid = values > 1e-6 * values.max()
     whiten = vectors[:, solid] / np.sqrt(values[solid])
-    features = (found @ marks.T) @ whiten
+    features = np.concatenate(
+        [scaled(bits[at:at + BATCH]) @ marks.T for at in range(0, len(bits), BATCH)]) @ whiten
     centre = features.mean(axis=0)
     target = np.where(of[:, None] == np.arange(len(languages)), 1.0, -1.0)
     level = target.mean(axis=0)
