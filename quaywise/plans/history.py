@@ -62,21 +62,22 @@ def read_consolidated(spark: SparkSession, path: str, typed: bool = True,
     return df
 
 
-def consolidate_event_files(spark: SparkSession, raw_folder: str, out_path: str) -> DataFrame:
+def consolidate_event_files(spark: SparkSession, raw_folder: str, out_path: str,
+                            multi_line: bool = True) -> DataFrame:
     """Merge the raw files into one quoted CSV dataset and return it read back, typed."""
-    csv_quote_all_sink(consolidate(read_raw_history(spark, raw_folder)), out_path)
-    return read_consolidated(spark, out_path)
+    csv_quote_all_sink(consolidate(read_raw_history(spark, raw_folder, multi_line)), out_path)
+    return read_consolidated(spark, out_path, multi_line=multi_line)
 
 
-def consolidated_row_count(spark: SparkSession, path: str) -> DataFrame:
+def consolidated_row_count(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Records (not lines, not the header) of the consolidated dataset."""
-    return read_consolidated(spark, path, typed=False).agg(
+    return read_consolidated(spark, path, typed=False, multi_line=multi_line).agg(
         F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
-def infer_history_csv_types(spark: SparkSession, path: str) -> DataFrame:
+def infer_history_csv_types(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Per header column, the narrowest of int, bigint, double and string."""
-    return infer_text_types(read_consolidated(spark, path, typed=False))
+    return infer_text_types(read_consolidated(spark, path, typed=False, multi_line=multi_line))
 
 
 def history_rows(events: DataFrame) -> DataFrame:
@@ -237,9 +238,9 @@ def publish_lookup(spark: SparkSession, history: DataFrame, name: str, database:
 
 
 def history_query_tables(spark: SparkSession, raw_folder: str, database: str, root: str,
-                         num_buckets: int | None = None) -> DataFrame:
+                         num_buckets: int | None = None, multi_line: bool = True) -> DataFrame:
     """Consolidate the raw files, then publish one keyed table per lookup question."""
-    history = consolidate_event_files(spark, raw_folder, new_version_path(root, "event_datafile"))
+    history = consolidate_event_files(spark, raw_folder, new_version_path(root, "event_datafile"), multi_line)
     counts = []
     for name, *_ in LOOKUPS:
         seen = Observation(f"rows_{name}")

@@ -67,6 +67,14 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"] if rows else ""
 
 
+def stored_buckets(spark: SparkSession, name: str) -> int | None:
+    """The bucket count table ``name`` was created with; None if absent or not bucketed."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").collect()
+    return int(rows[0]["data_type"]) if rows else None
+
+
 def new_version_path(root: str, table: str) -> str:
     short = table.split(".")[-1]
     return f"{root.rstrip('/')}/{short}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
@@ -78,7 +86,9 @@ def write_version(df: DataFrame, path: str, bucket_cols: Sequence[str] | None =
     if bucket_cols:
         spark = df.sparkSession
         stage = f"_stage_{uuid.uuid4().hex[:12]}"
-        writer = df.write.format("parquet").option("path", path).bucketBy(num_buckets, *bucket_cols)
+        # One task per bucket writes one file per bucket.
+        dealt = df.repartition(num_buckets, *bucket_cols)
+        writer = dealt.write.format("parquet").option("path", path).bucketBy(num_buckets, *bucket_cols)
         if sort_cols:
             writer = writer.sortBy(*sort_cols)
         writer.saveAsTable(stage)
@@ -95,8 +105,11 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str,
 
     The table is created (typed like ``df``) when absent. The new rows are
     written to a fresh folder and the table is repointed only after the write
-    succeeded.
+    succeeded. A bucketed table keeps the bucket count it was created with,
+    because readers skip files numbered above it.
     """
+    if bucket_cols:
+        num_buckets = stored_buckets(spark, name) or num_buckets
     path = new_version_path(root, name)
     write_version(df, path, bucket_cols, sort_cols, num_buckets)
     point_table(spark, name, path, df.schema, bucket_cols, sort_cols, num_buckets)
@@ -106,8 +119,20 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str,
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                 bucket_cols: Sequence[str] | None = None, sort_cols: Sequence[str] | None = None,
                 num_buckets: int | None = None) -> None:
-    """Make table ``name`` read the version folder ``path`` (one catalog call)."""
-    if spark.catalog.tableExists(name):
+    """Make table ``name`` read the version folder ``path`` (one catalog call).
+
+    A table whose columns or bucket count differ from the new rows is declared
+    anew; being external, its files stay.
+    """
+    def shape(fields: T.StructType) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in fields.fields]
+
+    exists = spark.catalog.tableExists(name)
+    if exists and (shape(spark.table(name).schema) != shape(schema)
+                   or stored_buckets(spark, name) != (num_buckets if bucket_cols else None)):
+        drop_table(spark, name)
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
