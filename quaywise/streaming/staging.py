@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaywise.plans import schemas
 from quaywise.sources.json import MALFORMED_FILE, raise_on_malformed, typed_json_columns
-from quaywise.streaming.common import batch_table, overwrite_batch, start
+from quaywise.streaming.common import ALL_FILES, batch_table, overwrite_batch, start, stream_name
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -19,7 +19,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def log_staging_stream(spark: SparkSession, source: str, table: str, location: str,
-                       checkpoint: str, max_files_per_trigger: int | None = 1,
+                       checkpoint: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Stage each new JSON file below ``source`` exactly once into ``table``.
 
@@ -28,18 +28,18 @@ def log_staging_stream(spark: SparkSession, source: str, table: str, location: s
     """
     schema = schemas.STAGING_EVENTS
     batch_table(spark, table, schema, location)
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").options(**ALL_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = parse_json_lines(reader.load(source), schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         raise_on_malformed(batch)
-        overwrite_batch(batch.drop(MALFORMED_FILE), table, batch_id)
+        overwrite_batch(batch.drop(MALFORMED_FILE), table, stream_name(checkpoint), batch_id)
 
     return start(rows, write, checkpoint, available_now=available_now)
 
 
 def staged_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The staging table's rows, without the batch bookkeeping column."""
-    return spark.table(table).drop("batch_id")
+    """The staging table's rows, without the batch bookkeeping columns."""
+    return spark.table(table).drop("stream", "batch_id")
