@@ -12,6 +12,7 @@ five tables.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +37,10 @@ from quaywise.sinks.tables import (
 )
 from quaywise.sources.tables import parquet_table
 
+log = logging.getLogger(__name__)
+
+LOADED_BATCHES = "batch string"
+
 # Events at or after this moment (epoch ms of 2026-01-01 00:00:00 UTC), or with
 # no time, form the later batch of the incremental jobs.
 INCREMENTAL_CUTOFF_MS = 1767225600000
@@ -237,7 +242,7 @@ def music_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame,
     staged_events, staged_songs = stage_music_inputs(spark, events, songs, database, root)
     built = {
         "songplays_table": songplays_fact(staged_events, staged_songs),
-        "user_table": users_latest(staged_events),
+        "user_state": users_latest(staged_events),
         "song_table": songs_dim(staged_songs),
         "artist_table": artists_dim(staged_songs),
         "time_table": time_dim(staged_events),
@@ -247,13 +252,21 @@ def music_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame,
     run_all({name: (lambda name=name: write_version(
         built[name].observe(rows[name], F.count(F.lit(1)).alias("n")), written[name]))
         for name in built})
+    # The published users are the declared columns of the state that later batches merge into.
+    written["user_table"] = new_version_path(root, f"{database}.user_table")
+    rows["user_table"] = rows["user_state"]
+    write_version(spark.read.parquet(written["user_state"]).select(*schemas.USERS.fieldNames()),
+                  written["user_table"])
     stored = {n: spark.read.parquet(p) for n, p in written.items()}
-    violations = music_checks(stored)
+    violations = music_checks({name: stored[name] for name in TABLES})
     found = violations.collect()
+    if found:
+        log.warning("%d constraint violations, first: %s", len(found), found[0])
     if strict and found:
         raise ValueError(f"constraint violations: {found}")
     for name, path in written.items():
         point_table(spark, f"{database}.{name}", path, stored[name].schema)
+    publish_table(spark, spark.createDataFrame([], LOADED_BATCHES), f"{database}.loaded_batches", root)
     counts = spark.createDataFrame([(n, int(rows[n].get["n"])) for n in TABLES],
                                    "table_name string, row_count bigint")
     return WarehouseRun(counts, spark.createDataFrame(found, violations.schema))
@@ -266,12 +279,17 @@ def music_warehouse_incremental(spark: SparkSession, batch_events: DataFrame,
     Plays are appended with ids continuing after the stored maximum, listeners
     are merged so the later event wins, new seconds are added, and songs and
     artists stay as they are. All new data is written before any table
-    changes, and the three table updates happen last, back to back.
+    changes, and the table updates happen last, back to back. A batch is known
+    by the hash of its rows, so loading the same batch again changes nothing.
     """
     db = database
     batch_path = new_version_path(root, f"{db}.staging_batch")
     write_version(cast_to_schema(batch_events, schemas.STAGING_EVENTS), batch_path)
     batch = spark.read.parquet(batch_path)
+    seen = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    batch_name = f"{seen[0]}:{seen[1]}"
+    if not spark.table(f"{db}.loaded_batches").where(F.col("batch") == batch_name).isEmpty():
+        return _counts(spark, db, TABLES)
     songs = spark.table(f"{db}.staging_songs")
 
     plays_table = spark.table(f"{db}.songplays_table")
@@ -279,8 +297,11 @@ def music_warehouse_incremental(spark: SparkSession, batch_events: DataFrame,
     plays_path = new_version_path(root, f"{db}.songplays_batch")
     write_version(plays, plays_path)
 
+    state_path = new_version_path(root, f"{db}.user_state")
+    write_version(merge_users(spark.table(f"{db}.user_state"), batch), state_path)
+    state = spark.read.parquet(state_path)
     users_path = new_version_path(root, f"{db}.user_table")
-    write_version(merge_users(spark.table(f"{db}.user_table"), batch), users_path)
+    write_version(state.select(*schemas.USERS.fieldNames()), users_path)
 
     seconds_path = new_version_path(root, f"{db}.time_batch")
     write_version(new_seconds(spark.table(f"{db}.time_table"), batch), seconds_path)
@@ -288,6 +309,8 @@ def music_warehouse_incremental(spark: SparkSession, batch_events: DataFrame,
     append_from_version(spark, f"{db}.songplays_table", plays_path)
     append_from_version(spark, f"{db}.time_table", seconds_path)
     point_table(spark, f"{db}.user_table", users_path, spark.read.parquet(users_path).schema)
+    point_table(spark, f"{db}.user_state", state_path, state.schema)
+    spark.createDataFrame([(batch_name,)], LOADED_BATCHES).write.insertInto(f"{db}.loaded_batches")
     return _counts(spark, db, TABLES)
 
 
