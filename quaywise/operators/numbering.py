@@ -1,9 +1,9 @@
 """Gap-free serial numbers in a total order, computed in parallel.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-partitioned on the ordering (with a random final
-tiebreaker, so even a key holding a third of the rows spreads over many
-partitions) and sorted inside each partition. Range boundaries are sampled and
+Instead the rows are range-partitioned on the ordering (with a hash of the whole
+row as the last tiebreaker: rows sharing a key spread over many partitions, and a
+task that runs again sends every row where it went before) and sorted inside each partition. Range boundaries are sampled and
 could differ if the plan ran twice, so the sorted rows are written once to a
 table in the shared working folder, each with its partition number and its
 position inside the partition; that table also cuts the lineage. Each
@@ -49,7 +49,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str,
     part = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
     kept = list(keep) if keep is not None else list(df.columns)
-    (df.withColumn("_tie", F.rand(seed))
+    (df.withColumn("_tie", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]))
      .repartitionByRange(n, *sort_cols, F.col("_tie"))
      .sortWithinPartitions(*sort_cols, F.col("_tie"))
      .select(*[F.col(f"`{c}`") for c in kept],

@@ -52,6 +52,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def infer_text_types(df: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def infer_text_types(df: DataFrame) -> DataFrame:
             F.count_if(present).alias(f"p{i}"),
             F.count_if(present & whole & as_long.between(-2**31, 2**31 - 1)).alias(f"i{i}"),
             F.count_if(present & whole & as_long.between(-2**63, 2**63 - 1)).alias(f"l{i}"),
-            F.count_if(present & v.try_cast("double").isNotNull()).alias(f"d{i}"),
+            F.count_if(present & v.rlike(_NUMBER_TEXT)).alias(f"d{i}"),
         ]
     wide = df.agg(*aggs)
     rows = ", ".join(f"{i}, '{c}', p{i}, i{i}, l{i}, d{i}" for i, c in enumerate(df.columns))

@@ -9,6 +9,8 @@ joined. The trips themselves are never joined.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from quaywise.sinks.tables import (
 )
 from quaywise.sources.tables import parquet_table
 
+log = logging.getLogger(__name__)
+
 # Declared length limits of the trips table's text columns.
 TEXT_LIMITS = {"from_station_name": 100, "to_station_name": 100, "usertype": 20, "gender": 6}
 REQUIRED = ["trip_id", "start_time", "end_time", "bikeid", "tripduration", "from_station_id",
@@ -87,6 +91,7 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(schemas.TRIPS).option("header", "true")
             .option("recursiveFileLookup", "true")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .option("quote", '"').option("escape", '"')
             .option("mode", "FAILFAST").csv(path))
 
 
@@ -130,7 +135,8 @@ def new_trips_table(spark: SparkSession) -> tuple[str, str]:
 
 def load_trips_job(spark: SparkSession, csv_path: str) -> DataFrame:
     table, location = new_trips_table(spark)
-    loaded, _ = load_trips(spark, csv_path, table, location)
+    loaded, rejected = load_trips(spark, csv_path, table, location)
+    (log.warning if rejected else log.info)("rejected %d trips without a required value", rejected)
     return loaded
 
 

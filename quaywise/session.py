@@ -38,10 +38,13 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared working folder: ``spark.checkpoint.dir``, else below the warehouse."""
+    """The shared working folder: ``spark.checkpoint.dir``, else, locally, below the warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
     return f"{warehouse}/_quaywise"
 
