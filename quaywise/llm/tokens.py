@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 
@@ -16,6 +16,7 @@ LETTER = "a-zªµºß-öø-ÿ"
 SHORT_PIECES = re.compile(f"[^{BLANK}{LETTER}]*[{LETTER}]+|[^{BLANK}{LETTER}]+")
 PLAIN_PIECES = re.compile(f"[^{BLANK}]+")
 REMEMBERED = 500_000
+WORD_END = "</w>"
 
 
 def split_text(text: str) -> list[str]:
@@ -42,19 +43,30 @@ def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     known: dict[str, bytes] = {}
+    closes_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    closes_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def remember(pieces: list[str], flat: np.ndarray, ends: np.ndarray) -> None:
+        stream, at = flat.tobytes(), [0, *(4 * ends).tolist()]
+        known.update(zip(pieces, map(stream.__getitem__, map(slice, at, at[1:])), strict=False))
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [split_text(t) for t in texts]
         if len(known) > REMEMBERED:
             known.clear()
         new = list(set().union(*split).difference(known))
-        for at in range(0, len(new), 8192):
-            part = new[at:at + 8192]
-            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids = [f.ids for f in found]
-            flat = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
-            ends = [0, *accumulate(4 * len(i) for i in ids)]
-            known.update(zip(part, map(flat.__getitem__, map(slice, ends, ends[1:])), strict=False))
+        words = [p for p in new if p.isalpha()]
+        for at in range(0, len(words), 8192):  # as one text, cut where a token closes a word
+            part = words[at:at + 8192]
+            flat = np.array(tokenizer.encode("\n".join(part), add_special_tokens=False).ids, dtype="<u4")
+            ends = np.flatnonzero(closes_word[flat]) + 1
+            if len(ends) == len(part):
+                remember(part, flat, ends)
+        rest = [p for p in new if p not in known]
+        for at in range(0, len(rest), 8192):
+            part = rest[at:at + 8192]
+            ids = [f.ids for f in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            remember(part, np.fromiter(chain.from_iterable(ids), dtype="<u4"), np.cumsum([len(i) for i in ids]))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
     return encode
