@@ -83,7 +83,9 @@ def fit_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUA
         return LanguageModel([], np.zeros((1 << HASH_BITS, 0), dtype=np.float32), np.zeros(0))
     limit = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, int(min(1.0, per_language / n) * (1 << 30)))])
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limit[F.col("lang")])
+    # All copies of a text share its hash, so a text taken counts once however often it occurs.
+    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limit[F.col("lang")]) \
+        .dropDuplicates(["lang", "text"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
