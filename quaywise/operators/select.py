@@ -18,10 +18,14 @@ def map_columns(df: DataFrame, mappings: Sequence[tuple[str, str, str]],
     """Map source to sink columns: ``(source, sink, sink type)`` in sink order.
 
     Text bound for a column of limited length is cut to that many characters
-    when ``max_lengths`` names the sink column (truncation allowed).
+    when ``max_lengths`` names the sink column (truncation allowed). A boolean is
+    refused where a number is declared, instead of becoming 0 or 1.
     """
+    kinds = dict(df.dtypes)
     out = []
     for src, dst, kind in mappings:
+        if kinds.get(src) == "boolean" and kind.lower() not in ("boolean", "string"):
+            raise ValueError(f"column {src} is boolean and cannot become {kind}")
         c = F.col(f"`{src}`").cast(kind)
         if max_lengths and dst in max_lengths:
             c = F.substring(c, 1, max_lengths[dst])

@@ -25,7 +25,14 @@ from quaywise.operators.upsert import keyed_upsert, partial_upsert, split_null_k
 from quaywise.plans import schemas
 from quaywise.session import new_run_dir
 from quaywise.sinks.files import csv_quote_all_sink
-from quaywise.sinks.tables import new_version_path, publish_table, run_database, use_namespace
+from quaywise.sinks.tables import (
+    drop_table,
+    new_version_path,
+    publish_table,
+    run_database,
+    use_namespace,
+    write_version,
+)
 from quaywise.sources.delimited import csv_multi_file_scan
 from quaywise.sources.tables import parquet_table
 
@@ -302,6 +309,36 @@ def song_listeners(history: DataFrame, title: str | None = None) -> DataFrame:
                          F.col("lastName").alias("last_name"))
 
 
+def answer_history_questions(spark: SparkSession, history: DataFrame, database: str, root: str,
+                             item: int = 4, user_id: int = 7) -> DataFrame:
+    """Store one keyed table per question, answer all three from them, then drop them.
+
+    1: what was heard at position ``item`` of the first session that has one; 2: the songs
+    of listener ``user_id`` in their first session; 3: who heard the most played title.
+    ``question`` tells the answers apart; columns that a question does not name are NULL.
+    """
+    for name, *_ in LOOKUPS:
+        publish_lookup(spark, history, name, database, root)
+    at_item, of_user = history.agg(F.min(F.when(F.col("itemInSession") == item, F.col("sessionId"))),
+                                   F.min(F.when(F.col("userId") == user_id, F.col("sessionId")))).first()
+    top = (history.where("song IS NOT NULL").groupBy("song").count()
+           .orderBy(F.col("count").desc(), "song").first())
+    items, playlists, listeners = (spark.table(f"{database}.{name}") for name, *_ in LOOKUPS)
+    first = items.where((F.col("session_id") == F.lit(at_item)) & (F.col("item_in_session") == item)) \
+        .select(F.lit(1).alias("question"), "artist", F.col("song_title").alias("song"), "length")
+    second = playlists.where((F.col("user_id") == user_id) & (F.col("session_id") == F.lit(of_user))) \
+        .select(F.lit(2).alias("question"), "item_in_session", "artist", "song", "first_name", "last_name")
+    third = listeners.where(F.col("song") == F.lit(top["song"] if top else None)) \
+        .select(F.lit(3).alias("question"), "first_name", "last_name")
+    answers = second.unionByName(first, True).unionByName(third, True).select(
+        "question", "item_in_session", "artist", "song", "length", "first_name", "last_name")
+    path = new_version_path(root, "answers")
+    write_version(answers, path)
+    for name, *_ in LOOKUPS:
+        drop_table(spark, f"{database}.{name}")
+    return spark.read.schema(answers.schema).parquet(path)
+
+
 # Jobs over a folder holding the event log (play_log) as Parquet.
 
 def _history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,6 +374,10 @@ def song_listeners_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return song_listeners(_history(spark, source_dir))
 
 
+def answer_history_questions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return answer_history_questions(spark, _history(spark, source_dir), *_run_space(spark))
+
+
 def session_item_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     database, root = _run_space(spark)
     return publish_lookup(spark, _history(spark, source_dir), "session_items", database, root)

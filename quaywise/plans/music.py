@@ -20,15 +20,19 @@ from pyspark.sql import functions as F
 
 from quaywise.functions.casting import cast_to_schema
 from quaywise.functions.time import calendar_parts, epoch_ms_to_second
-from quaywise.operators.constraints import key_violations, null_violations, violation_report
+from quaywise.operators.constraints import table_violations, violation_report
 from quaywise.operators.numbering import global_row_number, next_key_start
 from quaywise.operators.pick import greatest_per_key, smallest_per_key
-from quaywise.plans import schemas
+from quaywise.plans import logs, schemas
 from quaywise.plans.concurrent import run_all
 from quaywise.session import new_run_dir
 from quaywise.sinks.tables import (
-    run_database,
     append_from_version,
+    append_missing,
+    batch_name,
+    create_table,
+    drop_table,
+    run_database,
     new_version_path,
     point_table,
     publish_table,
@@ -39,7 +43,7 @@ from quaywise.sources.tables import parquet_table
 
 log = logging.getLogger(__name__)
 
-LOADED_BATCHES = "batch string"
+LOADED_BATCHES = "batch string, plays_path string"
 
 # Events at or after this moment (epoch ms of 2026-01-01 00:00:00 UTC), or with
 # no time, form the later batch of the incremental jobs.
@@ -50,6 +54,9 @@ SONGPLAY_ORDER = ["start_time", "user_id", "session_id", "itemInSession", "song_
 SONGPLAY_COLUMNS = [f.name for f in schemas.SONGPLAYS.fields]
 
 TABLES = ["songplays_table", "user_table", "song_table", "artist_table", "time_table"]
+DECLARED = {"staging_events": schemas.STAGING_EVENTS, "staging_songs": schemas.STAGING_SONGS,
+            "songplays_table": schemas.SONGPLAYS, "user_table": schemas.USERS, "song_table": schemas.SONGS,
+            "artist_table": schemas.ARTISTS, "time_table": schemas.TIMES}
 
 
 def song_plays(events: DataFrame) -> DataFrame:
@@ -191,16 +198,12 @@ def new_seconds(stored: DataFrame, batch_events: DataFrame) -> DataFrame:
 def music_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Counts of declared NOT NULL and primary-key violations in the five tables."""
     return violation_report([
-        null_violations(tables["songplays_table"], "songplays_table",
-                        ["start_time", "user_id", "level"]),
-        key_violations(tables["songplays_table"], "songplays_table", ["songplay_id"]),
-        null_violations(tables["user_table"], "user_table", ["first_name", "last_name", "level"]),
-        key_violations(tables["user_table"], "user_table", ["user_id"]),
-        null_violations(tables["song_table"], "song_table", ["title", "artist_id"]),
-        key_violations(tables["song_table"], "song_table", ["song_id"]),
-        null_violations(tables["artist_table"], "artist_table", ["name"]),
-        key_violations(tables["artist_table"], "artist_table", ["artist_id"]),
-        key_violations(tables["time_table"], "time_table", ["start_time"]),
+        table_violations(tables["songplays_table"], "songplays_table", ["start_time", "user_id", "level"],
+                         ["songplay_id"]),
+        table_violations(tables["user_table"], "user_table", ["first_name", "last_name", "level"], ["user_id"]),
+        table_violations(tables["song_table"], "song_table", ["title", "artist_id"], ["song_id"]),
+        table_violations(tables["artist_table"], "artist_table", ["name"], ["artist_id"]),
+        table_violations(tables["time_table"], "time_table", [], ["start_time"]),
     ])
 
 
@@ -232,14 +235,20 @@ def stage_music_inputs(spark: SparkSession, events: DataFrame, songs: DataFrame,
 
 def music_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame,
                     database: str, root: str, strict: bool = False) -> WarehouseRun:
-    """Stage both inputs, build the fact and four dimensions, check, then publish.
+    """Stage both inputs, then build and publish the fact and four dimensions."""
+    staged_events, staged_songs = stage_music_inputs(spark, events, songs, database, root)
+    return publish_star(spark, staged_events, staged_songs, database, root, strict)
+
+
+def publish_star(spark: SparkSession, staged_events: DataFrame, staged_songs: DataFrame,
+                 database: str, root: str, strict: bool = False) -> WarehouseRun:
+    """Build the fact and four dimensions from the staging tables, check, then publish.
 
     Each table is written to a new version folder and checked there; only then
     are the five tables repointed, so a failure anywhere leaves the previous
     tables readable. With ``strict`` a broken rule stops the publication.
     Re-running over the same inputs publishes the same rows and ids.
     """
-    staged_events, staged_songs = stage_music_inputs(spark, events, songs, database, root)
     built = {
         "songplays_table": songplays_fact(staged_events, staged_songs),
         "user_state": users_latest(staged_events),
@@ -260,8 +269,9 @@ def music_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame,
     stored = {n: spark.read.parquet(p) for n, p in written.items()}
     violations = music_checks({name: stored[name] for name in TABLES})
     found = violations.collect()
-    if found:
-        log.warning("%d constraint violations, first: %s", len(found), found[0])
+    for rule in found:
+        log.warning("%s.%s: %d rows break %s", rule["table_name"], rule["column_name"], rule["violations"],
+                    rule["rule"])
     if strict and found:
         raise ValueError(f"constraint violations: {found}")
     for name, path in written.items():
@@ -272,6 +282,26 @@ def music_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame,
     return WarehouseRun(counts, spark.createDataFrame(found, violations.schema))
 
 
+def reload_music_files(spark: SparkSession, events_path: str, songs_path: str,
+                       database: str, root: str) -> DataFrame:
+    """Reset all tables and load them from two folders of JSON files.
+
+    Both folders are read with everything nested in them. Returns the rows of each table
+    and how often they break a declared rule; such rows are reported, not removed.
+    """
+    use_namespace(spark, database)
+    for name in ["user_state", "loaded_batches", *DECLARED]:
+        drop_table(spark, f"{database}.{name}")
+    for name, schema in DECLARED.items():
+        create_table(spark, f"{database}.{name}", schema, new_version_path(root, name))
+    events = logs.stage_log_events(spark, events_path, f"{database}.staging_events", root)
+    songs = logs.stage_song_catalog(spark, songs_path, f"{database}.staging_songs", root)
+    broken = publish_star(spark, events, songs, database, root).violations
+    per_table = broken.groupBy("table_name").agg(F.sum("violations").alias("violations"))
+    return _counts(spark, database, list(DECLARED)).join(per_table, "table_name", "left").select(
+        "table_name", "row_count", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
+
+
 def music_warehouse_incremental(spark: SparkSession, batch_events: DataFrame,
                                 database: str, root: str) -> DataFrame:
     """Fold a later batch of log events into the five published tables.
@@ -280,22 +310,22 @@ def music_warehouse_incremental(spark: SparkSession, batch_events: DataFrame,
     are merged so the later event wins, new seconds are added, and songs and
     artists stay as they are. All new data is written before any table
     changes, and the table updates happen last, back to back. A batch is known
-    by the hash of its rows, so loading the same batch again changes nothing.
+    by the hash of its rows, and its numbered plays are noted before they are
+    appended: loading it again, also after a failure, adds only what is missing.
     """
     db = database
     batch_path = new_version_path(root, f"{db}.staging_batch")
     write_version(cast_to_schema(batch_events, schemas.STAGING_EVENTS), batch_path)
     batch = spark.read.parquet(batch_path)
-    seen = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
-    batch_name = f"{seen[0]}:{seen[1]}"
-    if not spark.table(f"{db}.loaded_batches").where(F.col("batch") == batch_name).isEmpty():
-        return _counts(spark, db, TABLES)
-    songs = spark.table(f"{db}.staging_songs")
-
-    plays_table = spark.table(f"{db}.songplays_table")
-    plays = songplays_fact(batch, songs, start=next_key_start(plays_table, "songplay_id"))
-    plays_path = new_version_path(root, f"{db}.songplays_batch")
-    write_version(plays, plays_path)
+    name = batch_name(batch)
+    noted = spark.table(f"{db}.loaded_batches").where(F.col("batch") == name).first()
+    if noted:
+        plays_path = noted["plays_path"]
+    else:
+        start = next_key_start(spark.table(f"{db}.songplays_table"), "songplay_id")
+        plays_path = new_version_path(root, f"{db}.songplays_batch")
+        write_version(songplays_fact(batch, spark.table(f"{db}.staging_songs"), start), plays_path)
+        spark.createDataFrame([(name, plays_path)], LOADED_BATCHES).write.insertInto(f"{db}.loaded_batches")
 
     state_path = new_version_path(root, f"{db}.user_state")
     write_version(merge_users(spark.table(f"{db}.user_state"), batch), state_path)
@@ -306,11 +336,10 @@ def music_warehouse_incremental(spark: SparkSession, batch_events: DataFrame,
     seconds_path = new_version_path(root, f"{db}.time_batch")
     write_version(new_seconds(spark.table(f"{db}.time_table"), batch), seconds_path)
 
-    append_from_version(spark, f"{db}.songplays_table", plays_path)
+    append_missing(spark, f"{db}.songplays_table", spark.read.parquet(plays_path), "songplay_id")
     append_from_version(spark, f"{db}.time_table", seconds_path)
     point_table(spark, f"{db}.user_table", users_path, spark.read.parquet(users_path).schema)
     point_table(spark, f"{db}.user_state", state_path, state.schema)
-    spark.createDataFrame([(batch_name,)], LOADED_BATCHES).write.insertInto(f"{db}.loaded_batches")
     return _counts(spark, db, TABLES)
 
 

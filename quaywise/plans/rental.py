@@ -13,6 +13,7 @@ wrote, publishes the dimensions and only then the fact.
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,7 @@ from pyspark.sql import functions as F
 from quaywise.functions.casting import cast_to_schema
 from quaywise.functions.text import array_to_text, trim_trailing_spaces
 from quaywise.functions.time import date_key, is_weekend, iso_week
-from quaywise.operators.constraints import (
-    key_violations,
-    null_violations,
-    orphan_keys,
-    violation_report,
-)
+from quaywise.operators.constraints import orphan_keys, table_violations, violation_report
 from quaywise.operators.numbering import global_row_number
 from quaywise.plans import schemas
 from quaywise.plans.concurrent import run_all
@@ -41,6 +37,8 @@ from quaywise.sinks.tables import (
 )
 from quaywise.sources.tables import parquet_table
 
+log = logging.getLogger(__name__)
+
 SOURCE_TABLES = ["payment", "rental", "inventory", "film", "film_language", "renter",
                  "address", "store", "staff"]
 
@@ -162,10 +160,8 @@ def fact_sales(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
 def fact_sales_orphans(fact: DataFrame, dates: DataFrame, customers: DataFrame,
                        movies: DataFrame, stores: DataFrame) -> DataFrame:
     """Fact key values with no row in their dimension, with their fact row counts."""
-    return (orphan_keys(fact, "date_key", dates, "date_key", "date")
-            .unionByName(orphan_keys(fact, "customer_key", customers, "customer_key", "customer"))
-            .unionByName(orphan_keys(fact, "movie_key", movies, "movie_key", "movie"))
-            .unionByName(orphan_keys(fact, "store_key", stores, "store_key", "store")))
+    return orphan_keys(fact, {"date": (dates, "date_key"), "customer": (customers, "customer_key"),
+                              "movie": (movies, "movie_key"), "store": (stores, "store_key")})
 
 
 def orphan_summary(orphans: DataFrame) -> DataFrame:
@@ -191,8 +187,7 @@ def rental_checks(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         required = [c for c in df.columns if c not in NULLABLE[name]]
-        parts.append(null_violations(df, name, required))
-        parts.append(key_violations(df, name, [PRIMARY_KEYS[name]]))
+        parts.append(table_violations(df, name, required, [PRIMARY_KEYS[name]]))
     return violation_report(parts)
 
 
@@ -232,6 +227,8 @@ def rental_warehouse(spark: SparkSession, src: dict[str, DataFrame], database: s
     orphans = orphan_summary(fact_sales_orphans(
         stored["factSales"], stored["dimDate"], stored["dimCustomer"], stored["dimMovie"],
         stored["dimStore"])).collect()
+    if problems or orphans:
+        log.warning("rental checks found broken rules %s and missing keys %s", problems, orphans)
     if strict and (problems or orphans):
         raise ValueError(f"rental checks failed: {problems} {orphans}")
     for name in ["dimDate", "dimCustomer", "dimMovie", "dimStore", "factSales"]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywise.operators.constraints import length_over
@@ -64,6 +64,28 @@ def rebuild_station_traffic(spark: SparkSession, trips: DataFrame, table: str, r
     return spark.table(table)
 
 
+def station_daily_balance(trips: DataFrame) -> DataFrame:
+    """Bikes that each station gains or loses per day, with the running balance.
+
+    Repeated rows of a trip count once. Each trip gives two events, a departure on the
+    day it starts and an arrival on the day it ends; these are added up per station and
+    day before the running sum, which then sees one row per day.
+    """
+    once = trips.select("trip_id", "from_station_id", "start_time", "to_station_id", "end_time").distinct()
+
+    def event(station: str, time: str, departures: int) -> Column:
+        return F.struct(F.col(station).cast("long").alias("station_id"), F.to_date(time).alias("day"),
+                        F.lit(departures).alias("departure"), F.lit(1 - departures).alias("arrival"))
+
+    events = once.select(F.explode(F.array(event("from_station_id", "start_time", 1),
+                                           event("to_station_id", "end_time", 0))).alias("e")).select("e.*")
+    days = events.groupBy("station_id", "day").agg(
+        F.sum("departure").alias("departures"), F.sum("arrival").alias("arrivals")) \
+        .withColumn("net_change", F.col("arrivals") - F.col("departures"))
+    so_far = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("running_balance", F.sum("net_change").over(so_far))
+
+
 def trip_violations(trips: DataFrame) -> DataFrame:
     """Distinct (trip_id, rule) pairs for broken key, length and NOT NULL rules.
 
@@ -122,6 +144,10 @@ def station_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                    f"{database}.station_traffic", new_run_dir(spark, "traffic"))
 
 
+def station_daily_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_daily_balance(parquet_table(spark, source_dir, "trips"))
+
+
 def trips_constraint_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return trip_violations(parquet_table(spark, source_dir, "trips"))
 

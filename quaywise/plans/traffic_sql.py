@@ -28,3 +28,17 @@ SELECT DISTINCT trip_id, rule FROM (
 """
 
 TRIPS_ALL = "SELECT * FROM trips"
+
+STATION_DAILY_BALANCE = """
+WITH once AS (
+  SELECT DISTINCT trip_id, from_station_id, start_time, to_station_id, end_time FROM trips),
+events AS (
+  SELECT from_station_id AS station_id, CAST(start_time AS DATE) AS day, 1 AS d, 0 AS a FROM once
+  UNION ALL SELECT to_station_id, CAST(end_time AS DATE), 0, 1 FROM once),
+days AS (
+  SELECT station_id, day, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals
+  FROM events GROUP BY 1, 2)
+SELECT station_id, day, departures, arrivals, arrivals - departures AS net_change,
+       CAST(sum(arrivals - departures) OVER (PARTITION BY station_id ORDER BY day) AS BIGINT) AS running_balance
+FROM days
+"""

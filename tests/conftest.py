@@ -36,8 +36,6 @@ def spark(scratch):
     conf = {"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.driver.memory": "4g"}
     session = build_session("local[4]", shuffle_partitions=8, conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
