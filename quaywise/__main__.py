@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import argparse
 
-from quaywise.plans import history, logs, music, rental, traffic
+from quaywise.plans import history, logs, music, music_reports, rental, rental_updates, traffic
 from quaywise.session import build_session
 
 JOBS = {
     name[: -len("_job")]: getattr(module, name)
-    for module in (music, rental, history, traffic, logs)
+    for module in (music, music_reports, rental, rental_updates, history, traffic, logs)
     for name in dir(module)
     if name.endswith("_job") and callable(getattr(module, name))
 }
