@@ -1,75 +1,113 @@
-"""Judge texts by how surprising their characters are to a model of trusted text.
-
-The model is an interpolated modified Kneser-Ney model over characters, folded to 64
-classes (letters without accents, capitals, digits, single punctuation marks). Counts
-come from all trusted texts; they are sharded by n-gram and joined with the statistics
-of their contexts. A text is refused if its perplexity is above what nearly all trusted
-texts of its language stay below.
+"""Judge texts by how surprising their words are to a model of trusted text.
+
+The model is an interpolated modified Kneser-Ney model over words and punctuation marks,
+counted over all trusted texts. The logarithm of a word's probability is a sum of weights
+of the n-grams that end with it or before it, so the model is one table of n-grams that
+grows with the trusted text, and a text is scored by joining its n-grams with that table.
+A text is refused if its perplexity, or the share of it that repeats its own n-grams, is above
+what nearly all trusted texts of its language stay below.
 """
 
 from __future__ import annotations
 
-import string
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywise.llm.common import rows_with_ids, stored
+from quaywise.llm.common import BROADCAST_IDS, rows_with_ids, stored
 from quaywise.sources.tables import parquet_table
 
 ORDER = 3
-CLASSES = 64
 TRUSTED_SHARE = 0.998
+BLOCK_WORDS = 1_000_000
+START, END = 0x1F3A5C7E9B2D4860, 0x2E4C6A8817F5D3B1  # stand before and after each text's words
+TURN = 21  # bits by which an n-gram's key is rotated before the next word's hash is added
+#: Scripts written without blanks; each of their characters counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]++|[^\s\p{{L}}\p{{M}}\p{{N}}]"
 
 
-def character_classes() -> np.ndarray:
-    """Class of each code point up to U+024F; the last entry stands for all others."""
-    signs = ["\n", " ", *string.punctuation]
-    own = {c: i for i, c in enumerate([*string.ascii_lowercase, *signs])}
-    capital, digit, other_letter, other = CLASSES - 1, len(own), len(own) + 1, len(own) + 1
-    table = np.full(0x251, other, dtype=np.int64)
-    for point in range(0x250):
-        char = chr(point)
-        base = unicodedata.normalize("NFD", char)[0]
-        if char.isspace():
-            table[point] = own.get(char, own[" "])
-        elif char.isdigit():
-            table[point] = digit
-        elif char.isupper():
-            table[point] = capital
-        else:
-            table[point] = own.get(base, other_letter)
-    return np.minimum(table, CLASSES - 1)
+def hashed_words(texts: DataFrame) -> DataFrame:
+    """``text_key`` and the hashes of the words of every text that is not empty."""
+    words = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    return texts.where("text <> ''").select(F.xxhash64("text").alias("text_key"), words.alias("words"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts in blocks: all words with their borders, each word's text, and its place in the text."""
+    held, size = [], 0
+
+    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys = np.concatenate([b.column("text_key").to_numpy() for b in held])
+        lengths = np.concatenate([b.column("words").value_lengths().to_numpy() for b in held]).astype(np.int64)
+        flat = np.concatenate([b.column("words").flatten().to_numpy() for b in held])
+        padded = lengths + ORDER
+        ends = np.cumsum(padded)
+        words = np.full(ends[-1], START, dtype=np.int64)
+        words[np.arange(len(flat)) + np.repeat(ORDER * np.arange(len(keys)) + ORDER - 1, lengths)] = flat
+        words[ends - 1] = END
+        return words, np.repeat(keys, padded), np.arange(len(words)) - np.repeat(ends - padded, padded)
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += len(batch.column("words").flatten()) + ORDER * batch.num_rows
+        if size >= BLOCK_WORDS:
+            yield block()
+            held, size = [], 0
+    if held:
+        yield block()
 
 
-def ngram_codes(text: str, classes: np.ndarray) -> np.ndarray:
-    """All n-grams of a text as numbers; it is taken to follow a line break."""
-    points = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    symbols = classes[np.minimum(points, len(classes) - 1)]
-    codes = symbols[:len(symbols) - ORDER + 1]
-    for k in range(1, ORDER):
-        codes = codes * CLASSES + symbols[k:len(symbols) - ORDER + 1 + k]
-    return codes
+def _keys(words: np.ndarray) -> list[np.ndarray]:
+    """For each order, the keys of the n-grams that end at each word."""
+    words = words.view(np.uint64)
+    keys = [words]
+    for _ in range(1, ORDER):
+        before = np.concatenate([words[:1], keys[-1][:-1]])
+        keys.append((before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ words)
+    return [k.view(np.int64) for k in keys]
+
+
+def _key(words: list[str]) -> Column:
+    """The same key from columns, the last word first."""
+    def longer(key: Column, word: str) -> Column:
+        return F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN)).bitwiseXOR(F.col(word))
+
+    return reduce(longer, words[-2::-1], F.col(words[-1]))
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``gram``, ``n`` over all texts; each task adds its own up first."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, counts = character_classes(), np.zeros(CLASSES ** ORDER, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                found, n = np.unique(ngram_codes(text, classes), return_counts=True)
-                counts[found] += n
-        seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"gram": seen, "n": counts[seen]})
+    """All n-grams of the highest order: words ``w0`` (the last), ``w1``, ..., and how often they occur.
 
-    return (texts.select("text").where("text IS NOT NULL").mapInPandas(run, "gram bigint, n bigint")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    ``first`` and ``last`` are the lowest and highest key of the texts that hold the n-gram.
+    """
+    names = [f"w{i}" for i in range(ORDER)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, text, place in _blocks(batches):
+            at = np.flatnonzero(place >= ORDER - 1)
+            at = at[np.argsort(_keys(words)[-1][at], kind="stable")]
+            starts = _runs(_keys(words)[-1][at])
+            columns = [words[at[starts] - i] for i in range(ORDER)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (*columns, np.diff(np.append(starts, len(at))),
+                                       np.minimum.reduceat(text[at], starts), np.maximum.reduceat(text[at], starts))],
+                names=[*names, "n", "first", "last"])
+
+    schema = ", ".join(f"{c} bigint" for c in (*names, "n", "first", "last"))
+    return hashed_words(texts).mapInArrow(run, schema).groupBy(*names).agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def _discount(n: Column, by_count: dict[int, int]) -> Column:
@@ -78,87 +116,138 @@ def _discount(n: Column, by_count: dict[int, int]) -> Column:
     share = n1 / (n1 + 2 * n2) if n1 else 0.5
     off = [k - (k + 1) * share * b / a if a and b else 0.5 * k
            for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    one, two, more = (min(max(d, 0.1), k) for d, k in zip(off, (1, 2, 3), strict=True))
+    one, two, more = (min(max(d, 0.1), 0.9 * k) for d, k in zip(off, (1, 2, 3), strict=True))
     return F.when(n == 1, one).when(n == 2, two).otherwise(more)
 
 
-def _shares(counts: DataFrame) -> tuple[list, list]:
-    """Discounted share of each n-gram in its context, and what each context leaves to shorter ones."""
-    by_count = dict(counts.where("n <= 4").groupBy("n").count().collect())
-    cut = counts.withColumn("off", F.least(_discount(F.col("n"), by_count), F.col("n"))).withColumn(
-        "context", F.floor(F.col("gram") / CLASSES))
-    contexts = cut.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("spare"))
-    seen = cut.join(contexts, "context").select("gram", ((F.col("n") - F.col("off")) / F.col("total")).alias("p"))
-    return seen.collect(), contexts.select("context", F.col("spare") / F.col("total")).collect()
+@dataclass
+class WordModel:
+    """``weights``: ``gram``, ``weight``, and whether ``alone`` one trusted text holds it."""
 
+    weights: DataFrame
+    unknown: float  # logarithm of the probability of a word that no trusted text holds
 
-def fit_character_model(trusted: DataFrame) -> np.ndarray:
-    """Negative log-probability of every possible n-gram's last character.
 
-    The table has ``CLASSES ** ORDER`` entries, however much text it comes from, so it
-    is small enough to send to every task.
-    """
+def fit_word_model(trusted: DataFrame) -> WordModel:
+    """Count the n-grams of all ``trusted`` texts and turn the counts into weights."""
+    seen = [F.min("first").alias("first"), F.max("last").alias("last")]
     levels = [stored(count_ngrams(trusted), "ngrams")]
-    for order in range(ORDER - 1, 0, -1):  # shorter ones count the distinct characters before them
-        levels.append(levels[-1].select((F.col("gram") % CLASSES ** order).alias("gram"))
-                      .groupBy("gram").agg(F.count("*").alias("n")))
-    chance = np.full(1, 1.0 / CLASSES)
+    for order in range(ORDER - 1, 0, -1):  # shorter ones count the distinct words before them
+        levels.append(stored(levels[-1].groupBy(*[f"w{i}" for i in range(order)]).agg(
+            F.count("*").alias("n"), *seen), "ngrams"))
+    parts, shorter, unknown = [], None, 0.0
     for order, level in enumerate(reversed(levels), start=1):
-        seen, left = _shares(level)
-        own, spare = np.zeros(CLASSES ** order), np.ones(CLASSES ** (order - 1))
-        for gram, p in seen:
-            own[gram] = p
-        for context, share in left:
-            spare[context] = share
-        shorter = chance if order > 1 else np.full(CLASSES, chance[0])
-        chance = own + np.repeat(spare, CLASSES) * np.tile(shorter, len(own) // len(shorter))
-    return -np.log(np.maximum(chance, 1e-12)).astype(np.float32)
+        words = [f"w{i}" for i in range(order)]
+        by_count = dict(level.where("n <= 4").groupBy("n").count().collect())
+        cut = level.withColumn("off", _discount(F.col("n"), by_count))
+        totals = [F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("spare")]
+        if order == 1:
+            total, spare, known = cut.agg(*totals, F.count("*")).first()
+            rest = spare / (known + 1) if known else 1.0  # each known word and the unknown one
+            unknown = float(np.log(rest))
+            chances = cut.withColumn("p", (F.col("n") - F.col("off")) / F.lit(total or 1) + F.lit(rest)) \
+                .withColumn("weight", F.log("p"))
+        else:
+            contexts = cut.groupBy(*words[1:]).agg(*totals, *seen)
+            parts.append(contexts.select(_key(words[1:]).alias("gram"), F.log("spare").alias("weight"), "first", "last"))
+            fallback = F.col("spare") * F.col("shorter")
+            chances = cut.join(contexts.drop("first", "last"), words[1:]).join(shorter, words[:-1]) \
+                .withColumn("p", (F.col("n") - F.col("off")) / F.col("total") + fallback) \
+                .withColumn("weight", F.log(F.col("p") / fallback))
+        if order < ORDER:
+            chances = stored(chances.select(*words, "p", "weight", "first", "last"), "chances")
+            shorter = chances.select(*words, F.col("p").alias("shorter"))
+        parts.append(chances.select(_key(words).alias("gram"), "weight", "first", "last"))
+    weights = reduce(DataFrame.unionAll, parts).groupBy("gram").agg(
+        F.sum("weight").alias("weight"), (F.min("first") == F.max("last")).alias("alone"))
+    return WordModel(stored(weights, "weights"), unknown)
+
+
+def text_ngrams(texts: DataFrame) -> DataFrame:
+    """``gram``, whether it is a ``word``, and the keys of the ``texts`` that hold it, once per occurrence.
+
+    N-grams are gathered over many texts first, so a common one takes few rows. Each text that
+    says n-grams of the highest order again has a row of its own, with the number of ``repeats``.
+    """
+    names = ["gram", "word", "texts", "repeats"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, text, place in _blocks(batches):
+            for order, keys in enumerate(_keys(words), start=1):
+                # Shorter n-grams also serve as what stands before a text's first word.
+                at = np.flatnonzero(place >= ORDER - (1 if order == ORDER else 2))
+                at = at[np.argsort(keys[at], kind="stable")]
+                starts = _runs(keys[at])
+                grams = keys[at[starts]]
+                holders = pa.ListArray.from_arrays(pa.array(np.append(starts, len(at)), pa.int32()), pa.array(text[at]))
+                whole = pa.RecordBatch.from_arrays(
+                    [pa.array(grams), pa.array((grams != START) & (order == 1)), holders,
+                     pa.array(np.zeros(len(grams), dtype=np.int64))], names=names)
+                for start in range(0, len(grams), 50_000):
+                    yield whole.slice(start, 50_000)
+            same = (keys[at[1:]] == keys[at[:-1]]) & (text[at[1:]] == text[at[:-1]])
+            again, repeats = np.unique(text[at[1:]][same], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(again), pa.array(np.zeros(len(again), dtype=bool)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(again) + 1), pa.int32()), pa.array(again)),
+                 pa.array(repeats.astype(np.int64))], names=names)
+
+    return hashed_words(texts).mapInArrow(run, "gram bigint, word boolean, texts array<bigint>, repeats bigint")
+
+
+def with_perplexity(docs: DataFrame, model: WordModel, unseen: bool = False) -> DataFrame:
+    """Add ``perplexity``, the inverse mean probability per word, and the ``repeated`` share; NULL without text.
+
+    With ``unseen``, trusted texts are scored as if the model had not seen them: n-grams
+    that no other trusted text holds count as new.
+    """
+    weights = model.weights.where("not alone") if unseen else model.weights
+    weight = F.coalesce("weight", F.when(F.col("word"), model.unknown).otherwise(0.0))
+    # Copies of a text share its key and add to both sums alike.
+    scores = stored(
+        text_ngrams(docs.select("text")).join(weights.select("gram", "weight"), "gram", "left")
+        .select(weight.alias("weight"), F.col("word").cast("int").alias("word"), "repeats", F.explode("texts").alias("_text"))
+        .groupBy("_text").agg(F.round(F.exp(-F.sum("weight") / F.sum("word")), 6).alias("perplexity"),
+                              (F.sum("repeats") / F.sum("word")).alias("repeated")), "perplexity")
+    small = scores.count() <= BROADCAST_IDS
+    return docs.withColumn("_text", F.when(F.col("text") != "", F.xxhash64("text"))).join(
+        F.broadcast(scores) if small else scores, "_text", "left").drop("_text")
 
 
 @dataclass
 class QualityModel:
-    surprise: np.ndarray
-    limits: dict[str | None, float]  # by language; None for languages without trusted text
-
-
-def with_perplexity(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
-    """Add ``perplexity``, the inverse mean probability per character; NULL without text."""
-    shared = docs.sparkSession.sparkContext.broadcast(surprise)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, table = character_classes(), shared.value
-        for batch in batches:
-            yield batch.assign(perplexity=[
-                float(np.exp(table[ngram_codes(t, classes)].mean(dtype=np.float64))) if t else None
-                for t in batch["text"]])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInPandas(run, f"{schema}, perplexity double")
+    words: WordModel
+    #: Perplexity and repeated share, by language; None for languages without trusted text.
+    limits: dict[str | None, tuple[float, float]]
 
 
 def fit_quality_model(trusted: DataFrame, share: float = TRUSTED_SHARE) -> QualityModel:
     """Fit on trusted texts (``text``, ``lang``), and set the limits that ``share`` of them keep."""
-    surprise = fit_character_model(trusted)
-    scored = stored(with_perplexity(trusted.select("text", "lang"), surprise).select("lang", "perplexity"),
-                    "perplexity")
-    limit = F.percentile_approx("perplexity", share, 10_000)
+    words = fit_word_model(trusted)
+    scored = stored(with_perplexity(trusted.select("text", "lang"), words, unseen=True)
+                    .select("lang", "perplexity", "repeated"), "perplexity")
+    limit = F.when(F.count("perplexity") > 0, F.array(*[
+        F.percentile_approx(c, share, 10_000) for c in ("perplexity", "repeated")]))
     limits = {r[0]: r[1] for r in scored.where("lang IS NOT NULL").groupBy("lang").agg(limit).collect()}
     limits[None] = scored.agg(limit).first()[0]
-    return QualityModel(surprise, {k: v for k, v in limits.items() if v is not None})
+    return QualityModel(words, {k: tuple(v) for k, v in limits.items() if v is not None})
 
 
 def judged(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``perplexity``, ``perplexity_limit`` and ``accepted`` to ``docs`` (``text``, ``lang``, ...).
+    """Add ``perplexity`` and ``repeated``, their limits and ``accepted`` to ``docs`` (``text``, ``lang``, ...).
 
     Texts that are NULL or empty are refused. Without any trusted text all others are accepted.
     """
-    rest = F.lit(model.limits.get(None)).cast("double")
-    own = {k: v for k, v in model.limits.items() if k is not None}
-    limit = F.coalesce(F.create_map(*[F.lit(x) for kv in own.items() for x in kv])[F.col("lang")], rest) \
-        if own else rest
-    return with_perplexity(docs, model.surprise).withColumn("perplexity_limit", limit).withColumn(
-        "accepted", F.col("perplexity").isNotNull()
-        & F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True)))
+    def limit(of: int) -> Column:
+        rest = F.lit(model.limits[None][of] if None in model.limits else None).cast("double")
+        own = {k: v[of] for k, v in model.limits.items() if k is not None}
+        return F.coalesce(F.create_map(*[F.lit(x) for kv in own.items() for x in kv])[F.col("lang")], rest) \
+            if own else rest
+
+    within = (F.col("perplexity") <= F.col("perplexity_limit")) & (F.col("repeated") <= F.col("repeated_limit"))
+    return with_perplexity(docs, model.words).withColumns(
+        {"perplexity_limit": limit(0), "repeated_limit": limit(1)}).withColumn(
+        "accepted", F.col("perplexity").isNotNull() & F.coalesce(within, F.lit(True)))
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:

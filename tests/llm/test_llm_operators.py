@@ -3,6 +3,7 @@
 All texts, addresses and numbers below are made up for these tests.
 """
 
+import collections
 import hashlib
 import itertools
 import math
@@ -213,12 +214,65 @@ def test_shards_are_even_whole_and_gapless(spark, odd_docs, no_docs):
     assert sharding.shard_documents(no_docs).count() == 0
 
 
+def quality_words(text):
+    return re.findall(r"[\u4e00-\u9fff]|[^\W\u4e00-\u9fff]+|[^\w\s]", text)
+
+
+def plain_kneser_ney(texts):
+    """The probability of a trigram's last word, and all words; other words are unknown."""
+    lines = [["", "", *quality_words(t), "END"] for t in texts]
+    levels = [collections.Counter(tuple(x[i:i + 3]) for x in lines for i in range(len(x) - 2))]
+    for _ in range(2):
+        levels.append(collections.Counter(g[1:] for g in levels[-1]))
+    vocabulary = {g[0] for g in levels[2]}
+
+    def off(level, n):
+        n1, n2, n3, n4 = (sum(c == k for c in level.values()) for k in (1, 2, 3, 4))
+        share = n1 / (n1 + 2 * n2) if n1 else 0.5
+        k, a, b = ((1, n1, n2), (2, n2, n3), (3, n3, n4))[min(n, 3) - 1]
+        return min(max(k - (k + 1) * share * b / a if a and b else 0.5 * k, 0.1), 0.9 * k)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(vocabulary) + 1)
+        level = levels[3 - len(gram)]
+        same = {g: n for g, n in level.items() if g[:-1] == gram[:-1]}
+        if not same:
+            return chance(gram[1:])
+        own = level[gram] - off(level, level[gram]) if gram in level else 0
+        return (own + sum(off(level, n) for n in same.values()) * chance(gram[1:])) / sum(same.values())
+
+    return chance, vocabulary
+
+
+def test_quality_sees_word_order_repetition_and_any_script(spark):
+    words, rng = "мама мыла раму и папа читал книгу вслух пока дети спали".split(), random.Random(6)
+    starts = [(rng.randrange(11), rng.randint(20, 60)) for _ in range(300)]
+    good = [" ".join(words[(a + i) % 11] for i in range(n)) for a, n in starts]
+    good = [t + " " + "".join(rng.choices("абвгд", k=6)) for t in good]
+    model = quality.fit_quality_model(spark.createDataFrame([(t, "ru") for t in good], "text string, lang string"))
+    # Deliberately spoiled texts, made up for this test.
+    bad = [" ".join(reversed(good[0].split())), "книгу " * 40,
+           " ".join("".join(rng.choices("абвгдежзиклмн", k=5)) for _ in range(40))]
+    got = quality.judged(spark.createDataFrame([(t, "ru") for t in [*good[:50], *bad]], "text string, lang string"), model)
+    verdicts = {r["text"]: r["accepted"] for r in got.collect()}
+    assert all(verdicts[t] for t in good[:50]) and not any(verdicts[t] for t in bad)
+
+
 def test_quality_model_is_a_distribution_and_refuses_noise(spark, sf_small, odd_docs, no_docs):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     labels = spark.read.parquet(f"{sf_small}/labels.parquet")
     model = quality.fit_quality_model(quality.trusted_texts(docs, labels))
-    sums = np.exp(-model.surprise.astype(float)).reshape(-1, quality.CLASSES).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
+    taught = ["a b c a b d", "a b c", "b c a, b c a", "d a b e", "Grüße c a b", "東京 a b c"]
+    chance, vocabulary = plain_kneser_ney(taught)
+    for before in (("", ""), ("", "a"), ("a", "b"), ("b", "c"), ("e", "zz")):
+        assert math.isclose(sum(chance((*before, w)) for w in (*vocabulary, None)), 1)
+    small = quality.fit_word_model(spark.createDataFrame([(t,) for t in taught], "text string"))
+    texts = [*taught, "c b a", "zz a b c", "zz zz", " "]
+    for r in quality.with_perplexity(spark.createDataFrame([(t,) for t in texts], "text string"), small).collect():
+        words = ["", "", *quality_words(r["text"]), "END"]
+        logs = [math.log(chance(tuple(words[i - 2:i + 1]))) for i in range(2, len(words))]
+        assert math.isclose(r["perplexity"], math.exp(-sum(logs) / len(logs)), rel_tol=1e-5), r["text"]
     seen = quality.judged(docs, model).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("accepted").cast("int")))
     share = dict(seen.collect())
     assert share[1] > 0.98 and share[0] < 0.4
