@@ -78,7 +78,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUA
     reaches the driver. Rows with a NULL language or text are ignored.
     """
     usable = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    distinct = usable.select("lang", F.xxhash64("text").alias("text_key")).distinct()
+    counts = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((1 << HASH_BITS, 0), dtype=np.float32), np.zeros(0))
     limit = F.create_map(*[F.lit(x) for lang, n in counts.items()

@@ -291,6 +291,16 @@ def test_language_accuracy_on_held_out_texts(spark, sf_small, odd_docs, no_docs)
     assert nothing.where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_with_a_dominant_copy_is_still_learned(spark):
+    rng = random.Random(8)
+    made = {lang: [" ".join("".join(rng.choices(letters, k=5)) for _ in range(12)) for _ in range(20)]
+            for lang, letters in (("aa", "abcdefg"), ("bb", "mnopqrs"))}
+    docs = spark.createDataFrame([(t, lang) for lang, texts in made.items() for t in texts], "text string, lang string")
+    copies = spark.range(3_000_000).select(F.lit("mmm nnn").alias("text"), F.lit("bb").alias("lang"))
+    got = language.predict_languages(docs, language.fit_language_model(docs.union(copies)))
+    assert got.where("lang <> lang_pred").count() == 0
+
+
 def test_segmentations_are_distinct_and_decode(odd_docs, no_docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], segmentation.VOCABULARY)
     got = segmentation.sample_segmentations(odd_docs, model, samples=3).toPandas()
