@@ -51,11 +51,11 @@ class Line:
     """One block of text: where it stands, and how many tags it took."""
 
     regions: tuple[int, ...]
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)  # with the service parts around them
     tags: int = 0
 
-    def text(self) -> str:
-        return SPACE.sub(" ", "".join(self.parts)).strip()
+    def text(self, kept: set[int]) -> str:
+        return SPACE.sub(" ", "".join(p for p, services in self.parts if kept.issuperset(services))).strip()
 
 
 @dataclass
@@ -63,6 +63,7 @@ class Element:
     tag: str
     dropped: bool
     regions: tuple[int, ...]
+    services: tuple[int, ...] = ()
 
 
 class LineReader(HTMLParser):
@@ -73,6 +74,7 @@ class LineReader(HTMLParser):
         self.open = [Element("", False, ())]
         self.lines: list[Line] = [Line(())]
         self.kinds: dict[int, str] = {}
+        self.services = 0
 
     def break_line(self) -> None:
         top = self.open[-1].regions
@@ -109,26 +111,33 @@ class LineReader(HTMLParser):
             if tag == "hr":
                 self.break_line()
             elif tag == "br" and not parent.dropped:
-                self.lines[-1].parts.append(" ")
+                self.lines[-1].parts.append((" ", parent.services))
             return
-        dropped = parent.dropped or tag in DROPPED or self.serves_site(tag, attrs)
+        dropped = parent.dropped or tag in DROPPED or self.outside_article(tag, attrs)
+        services = parent.services
+        if not dropped and self.named_as_service(tag, attrs):
+            self.services += 1
+            services = (*services, self.services)
         regions = parent.regions
         if tag in REGIONS:
             number = len(self.kinds) + 1
             self.kinds[number] = tag
             regions = (*regions, number)
-        self.open.append(Element(tag, dropped, regions))
+        self.open.append(Element(tag, dropped, regions, services))
         if tag in BLOCKS:
             self.break_line()
 
-    def serves_site(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def outside_article(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("body", "html", "article", "main"):
             return False
         if tag == "header":  # an article may have a header of its own
             return not any(self.kinds[r] in ("article", "main") for r in self.open[-1].regions)
+        return any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
+
+    def named_as_service(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("body", "html", "article", "main", "header"):
+            return False
         for name, value in attrs:
-            if name == "hidden" or (name == "aria-hidden" and value == "true"):
-                return True
             if name in ("class", "id", "role") and value:
                 spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()
                 if not SERVICE_WORDS.isdisjoint(WORD.findall(spaced)):
@@ -142,7 +151,7 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].dropped:
-            self.lines[-1].parts.append(data)
+            self.lines[-1].parts.append((data, self.open[-1].services))
 
 
 def smoothed(values: list[float], deviation: float = SMOOTHING) -> list[float]:
@@ -169,25 +178,49 @@ def threshold(values: list[float]) -> float:
     return (low + high) / 2
 
 
+def scored(lines: list[tuple[Line, str]]) -> tuple[list[float], float]:
+    """Smoothed text length per tag of each line, and the score from which on it is content."""
+    scores = smoothed([len(text) / max(line.tags, 1) for line, text in lines])
+    return scores, threshold(scores)
+
+
+def service_parts_to_keep(reader: LineReader) -> set[int]:
+    """Parts named like service parts that hold most of the page's content, such as a wrapper ``has-sidebar``."""
+    every = set(range(1, reader.services + 1))
+    lines = [(line, text) for line in reader.lines if (text := line.text(every))] if every else []
+    if not lines:
+        return set()
+    scores, limit = scored(lines)
+    held, total = dict.fromkeys(every, 0), 0
+    for (line, _), score in zip(lines, scores, strict=True):
+        for part, services in line.parts if score >= limit else ():
+            size = len(part.strip())
+            total += size
+            for service in services:
+                held[service] += size
+    return {service for service, size in held.items() if 2 * size > total}
+
+
 def main_text(html: str | None) -> str:
     """The page's article: blocks in page order, two line breaks between them."""
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
-    lines = [(line, text) for line in reader.lines if (text := line.text())]
+    kept = service_parts_to_keep(reader)
+    lines = [(line, text) for line in reader.lines if (text := line.text(kept))]
     if not lines:
         return ""
-    scores = smoothed([len(text) / max(line.tags, 1) for line, text in lines])
-    limit = threshold(scores)
+    scores, limit = scored(lines)
     content: dict[int, int] = {}
-    total = 0
+    total = in_articles = 0
     for (line, text), score in zip(lines, scores, strict=True):
         if score >= limit:
             total += len(text)
+            in_articles += len(text) * any(reader.kinds[r] in ("article", "main") for r in line.regions)
             for region in line.regions:
                 content[region] = content.get(region, 0) + len(text)
     chosen = {r for r in content if reader.kinds[r] in ("article", "main")}
-    if not chosen:  # the innermost part that still holds nearly all content
+    if 2 * in_articles <= total:  # the innermost part that still holds nearly all content
         wide = [r for r, n in content.items() if n >= 0.9 * total]
         chosen = {max(wide)} if wide else set()
     return "\n\n".join(text for line, text in lines if not chosen or not chosen.isdisjoint(line.regions))

@@ -334,3 +334,12 @@ def test_page_text_keeps_the_article_only(spark):
                                          "content.\n\nShort.\n\none\n\ntwo")
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", "")], "page_id bigint, url string, html string")
     assert [r["n_chars"] for r in page_text.extract_pages(pages).orderBy("page_id").collect()][1:] == [0, 0]
+
+
+def test_page_text_follows_the_content_not_the_names():
+    long = "<p>This paragraph is long enough to be taken for the content of the page by its length alone.</p>" * 6
+    teaser = "<article><p>A teaser that is just long enough to count as some content here.</p></article>"
+    assert page_text.main_text(f"<body><div>{long}</div>{teaser}</body>").count("This paragraph") == 6
+    wrapped = f'<body><div class="layout has-sidebar"><div>{long}</div><div class="sidebar">Other news</div></div></body>'
+    text = page_text.main_text(wrapped)
+    assert text.count("This paragraph") == 6 and "Other news" not in text
