@@ -18,7 +18,7 @@ from quaywise.llm.common import bind, constant_longs, count_below
 from quaywise.sources.tables import parquet_table
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 8
+KEPT_FRACTION = 1 / 2
 HASH_RANGE = 1 << 32
 LOWEST_ID = -(1 << 63)
 

@@ -86,6 +86,17 @@ def test_fingerprint_likeness_estimates_shared_shingles(spark):
     assert abs(r[0] - 1 / 3) < 0.1 and abs(r[1] - 1 / 2) < 0.1 and r[2]
 
 
+def test_fingerprints_of_short_texts_estimate_likeness(spark):
+    rng = random.Random(9)
+    pairs = []
+    for _ in range(400):
+        words = [str(rng.random()) for _ in range(rng.randint(30, 60))]
+        pairs.append((" ".join(words), " ".join(words[:-4] + ["x", "y", "z", "v"]), (len(words) - 8) / len(words)))
+    rows = spark.createDataFrame(pairs, "a string, b string, true double").select(
+        fingerprints.likeness(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))), "true").collect()
+    assert sum(abs(got - true) > 0.2 for got, true in rows) < 0.02 * len(rows)
+
+
 def brute_spans(text):
     found = []
     for kind, pattern in (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
