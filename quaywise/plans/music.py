@@ -6,8 +6,8 @@ explicit "latest" or "lowest" rule (reduced per key on each map task before
 the shuffle, so the shop-radio listener that holds a tenth of the log is no
 hot spot); the ``*_literal`` forms keep every inserted row. The warehouse job
 stages both inputs once, writes every table to a new version folder, checks
-the declared NOT NULL and primary-key rules on what it wrote, then repoints all
-five tables.
+the declared NOT NULL and primary-key rules on what it wrote, then switches all
+five tables at once.
 """
 
 from __future__ import annotations
@@ -26,15 +26,14 @@ from quaywise.operators.pick import greatest_per_key, smallest_per_key
 from quaywise.plans import logs, schemas
 from quaywise.plans.concurrent import run_all
 from quaywise.session import new_run_dir
+from quaywise.sinks.releases import Releases
 from quaywise.sinks.tables import (
     append_from_version,
-    append_missing,
     batch_name,
     create_table,
     drop_table,
     run_database,
     new_version_path,
-    point_table,
     publish_table,
     use_namespace,
     write_version,
@@ -43,7 +42,7 @@ from quaywise.sources.tables import parquet_table
 
 log = logging.getLogger(__name__)
 
-LOADED_BATCHES = "batch string, plays_path string"
+LOADED_BATCHES = "batch string"
 
 # Events at or after this moment (epoch ms of 2026-01-01 00:00:00 UTC), or with
 # no time, form the later batch of the incremental jobs.
@@ -245,8 +244,8 @@ def publish_star(spark: SparkSession, staged_events: DataFrame, staged_songs: Da
     """Build the fact and four dimensions from the staging tables, check, then publish.
 
     Each table is written to a new version folder and checked there; only then
-    are the five tables repointed, so a failure anywhere leaves the previous
-    tables readable. With ``strict`` a broken rule stops the publication.
+    do readers see the new tables, all at once, so a failure anywhere leaves the
+    previous ones. With ``strict`` a broken rule stops the publication.
     Re-running over the same inputs publishes the same rows and ids.
     """
     built = {
@@ -262,10 +261,10 @@ def publish_star(spark: SparkSession, staged_events: DataFrame, staged_songs: Da
         built[name].observe(rows[name], F.count(F.lit(1)).alias("n")), written[name]))
         for name in built})
     # The published users are the declared columns of the state that later batches merge into.
-    written["user_table"] = new_version_path(root, f"{database}.user_table")
+    releases = Releases(spark, database, root)
+    written["user_table"] = releases.write(
+        "user_table", spark.read.parquet(written["user_state"]).select(*schemas.USERS.fieldNames()))
     rows["user_table"] = rows["user_state"]
-    write_version(spark.read.parquet(written["user_state"]).select(*schemas.USERS.fieldNames()),
-                  written["user_table"])
     stored = {n: spark.read.parquet(p) for n, p in written.items()}
     violations = music_checks({name: stored[name] for name in TABLES})
     found = violations.collect()
@@ -274,9 +273,8 @@ def publish_star(spark: SparkSession, staged_events: DataFrame, staged_songs: Da
                     rule["rule"])
     if strict and found:
         raise ValueError(f"constraint violations: {found}")
-    for name, path in written.items():
-        point_table(spark, f"{database}.{name}", path, stored[name].schema)
-    publish_table(spark, spark.createDataFrame([], LOADED_BATCHES), f"{database}.loaded_batches", root)
+    written["loaded_batches"] = releases.write("loaded_batches", spark.createDataFrame([], LOADED_BATCHES))
+    releases.publish(written)
     counts = spark.createDataFrame([(n, int(rows[n].get["n"])) for n in TABLES],
                                    "table_name string, row_count bigint")
     return WarehouseRun(counts, spark.createDataFrame(found, violations.schema))
@@ -290,10 +288,14 @@ def reload_music_files(spark: SparkSession, events_path: str, songs_path: str,
     and how often they break a declared rule; such rows are reported, not removed.
     """
     use_namespace(spark, database)
-    for name in ["user_state", "loaded_batches", *DECLARED]:
-        drop_table(spark, f"{database}.{name}")
+    releases = Releases(spark, database, root)
+    releases.reset(["user_state", "loaded_batches", *TABLES])
     for name, schema in DECLARED.items():
-        create_table(spark, f"{database}.{name}", schema, new_version_path(root, name))
+        if name in TABLES:
+            releases.declare(name, schema)
+        else:
+            drop_table(spark, f"{database}.{name}")
+            create_table(spark, f"{database}.{name}", schema, new_version_path(root, name))
     events = logs.stage_log_events(spark, events_path, f"{database}.staging_events", root)
     songs = logs.stage_song_catalog(spark, songs_path, f"{database}.staging_songs", root)
     broken = publish_star(spark, events, songs, database, root).violations
@@ -306,40 +308,31 @@ def music_warehouse_incremental(spark: SparkSession, batch_events: DataFrame,
                                 database: str, root: str) -> DataFrame:
     """Fold a later batch of log events into the five published tables.
 
-    Plays are appended with ids continuing after the stored maximum, listeners
-    are merged so the later event wins, new seconds are added, and songs and
-    artists stay as they are. All new data is written before any table
-    changes, and the table updates happen last, back to back. A batch is known
-    by the hash of its rows, and its numbered plays are noted before they are
-    appended: loading it again, also after a failure, adds only what is missing.
+    Plays are added with ids continuing after the stored maximum, listeners are merged so
+    the later event wins, new seconds are added, and songs and artists stay as they are.
+    Readers see all of it at once. Until then nothing counts as stored, so a batch that
+    failed leaves no gap in the ids and can be loaded again, also after other batches. A
+    batch is known by the hash of its rows; one that was loaded before changes nothing.
     """
     db = database
-    batch_path = new_version_path(root, f"{db}.staging_batch")
-    write_version(cast_to_schema(batch_events, schemas.STAGING_EVENTS), batch_path)
-    batch = spark.read.parquet(batch_path)
+    releases = Releases(spark, database, root)
+    since = releases.current()
+    batch = spark.read.parquet(releases.write("staging_batch", cast_to_schema(batch_events, schemas.STAGING_EVENTS)))
     name = batch_name(batch)
-    noted = spark.table(f"{db}.loaded_batches").where(F.col("batch") == name).first()
-    if noted:
-        plays_path = noted["plays_path"]
-    else:
-        start = next_key_start(spark.table(f"{db}.songplays_table"), "songplay_id")
-        plays_path = new_version_path(root, f"{db}.songplays_batch")
-        write_version(songplays_fact(batch, spark.table(f"{db}.staging_songs"), start), plays_path)
-        spark.createDataFrame([(name, plays_path)], LOADED_BATCHES).write.insertInto(f"{db}.loaded_batches")
-
-    state_path = new_version_path(root, f"{db}.user_state")
-    write_version(merge_users(spark.table(f"{db}.user_state"), batch), state_path)
-    state = spark.read.parquet(state_path)
-    users_path = new_version_path(root, f"{db}.user_table")
-    write_version(state.select(*schemas.USERS.fieldNames()), users_path)
-
-    seconds_path = new_version_path(root, f"{db}.time_batch")
-    write_version(new_seconds(spark.table(f"{db}.time_table"), batch), seconds_path)
-
-    append_missing(spark, f"{db}.songplays_table", spark.read.parquet(plays_path), "songplay_id")
-    append_from_version(spark, f"{db}.time_table", seconds_path)
-    point_table(spark, f"{db}.user_table", users_path, spark.read.parquet(users_path).schema)
-    point_table(spark, f"{db}.user_state", state_path, state.schema)
+    if spark.table(f"{db}.loaded_batches").where(F.col("batch") == name).first():
+        return _counts(spark, db, TABLES)
+    start = next_key_start(spark.table(f"{db}.songplays_table"), "songplay_id")
+    written = run_all({
+        "songplays_table": lambda: releases.write(
+            "songplays_table", songplays_fact(batch, spark.table(f"{db}.staging_songs"), start)),
+        "user_state": lambda: releases.write("user_state", merge_users(spark.table(f"{db}.user_state"), batch)),
+        "time_table": lambda: releases.write("time_table", new_seconds(spark.table(f"{db}.time_table"), batch)),
+        "loaded_batches": lambda: releases.write("loaded_batches", spark.createDataFrame([(name,)], LOADED_BATCHES)),
+    })
+    replaced = {"user_state": written.pop("user_state")}
+    replaced["user_table"] = releases.write(
+        "user_table", spark.read.parquet(replaced["user_state"]).select(*schemas.USERS.fieldNames()))
+    releases.publish(replaced, written, since)
     return _counts(spark, db, TABLES)
 
 

@@ -26,12 +26,12 @@ from quaywise.operators.numbering import global_row_number
 from quaywise.plans import schemas
 from quaywise.plans.concurrent import run_all
 from quaywise.session import new_run_dir
+from quaywise.sinks.releases import Releases
 from quaywise.sinks.tables import (
     run_database,
     create_table,
     insert_by_position,
     new_version_path,
-    point_table,
     use_namespace,
     write_version,
 )
@@ -212,7 +212,7 @@ def rental_warehouse(spark: SparkSession, src: dict[str, DataFrame], database: s
 
     Tables are created if absent with their declared types. All five are
     written to new version folders and checked (constraints and fact foreign
-    keys); the dimensions are published before the fact.
+    keys), and readers see all five change at once.
     """
     as_of = as_of or load_date()
     use_namespace(spark, database)
@@ -231,8 +231,9 @@ def rental_warehouse(spark: SparkSession, src: dict[str, DataFrame], database: s
         log.warning("rental checks found broken rules %s and missing keys %s", problems, orphans)
     if strict and (problems or orphans):
         raise ValueError(f"rental checks failed: {problems} {orphans}")
-    for name in ["dimDate", "dimCustomer", "dimMovie", "dimStore", "factSales"]:
-        point_table(spark, f"{database}.{name}", paths[name], DECLARED[name])
+    releases = Releases(spark, database, root)
+    releases.publish(paths | {"payment_batches": releases.write(
+        "payment_batches", spark.createDataFrame([], schemas.PAYMENT_BATCHES))})
     return spark.createDataFrame([(n, int(rows[n].get["n"])) for n in built],
                                  "table_name string, row_count bigint")
 

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from quaywise.functions.casting import cast_to_schema
 from quaywise.operators.numbering import next_key_start, surrogate_key
 from quaywise.plans import rental, schemas
+from quaywise.plans.concurrent import run_all
 from quaywise.session import new_run_dir
-from quaywise.sinks.tables import append_missing, batch_name, new_version_path, run_database, write_version
+from quaywise.sinks.releases import Releases
+from quaywise.sinks.tables import batch_name, run_database
 
 log = logging.getLogger(__name__)
 
 STILL_VALID = datetime.date(9999, 12, 31)
 VERSION_COLUMNS = ["customer_key", "start_date", "end_date"]
 TABLES = ["dimDate", "dimCustomer", "dimMovie", "dimStore", "factSales"]
-PAYMENT_BATCHES = schemas.columns("batch STRING, sales_path STRING")
 
 # The incremental job's stored tables cover the payments before this day; the later ones are its batch.
 BATCH_START = datetime.date(2026, 7, 1)
@@ -70,39 +71,35 @@ def add_payments(spark: SparkSession, payments: DataFrame, src: dict[str, DataFr
                  database: str, root: str) -> DataFrame:
     """Fold later payments into the published rental tables; returns row counts per table.
 
-    New dates are published before the sales that refer to them; customers, movies and
-    stores stay as they are. The numbered sales are written to their own folder, which
-    is noted before anything is appended. A batch that is loaded again, or again after
-    a failure, appends only the rows of that folder that the table still lacks.
+    New dates and sales are added, and readers see both at once; customers, movies and
+    stores stay as they are. Until then nothing counts as stored, so a batch that failed
+    leaves no gap in the keys and can be loaded again, also after other batches. A batch
+    is known by the hash of its rows; one that was loaded before changes nothing.
     """
-    def counts() -> dict[str, int]:
-        return {t: spark.table(f"{database}.{t}").count() for t in TABLES}
-
-    before = counts()
-    batches = f"{database}.payment_batches"
-    if not spark.catalog.tableExists(batches):
-        spark.createDataFrame([], PAYMENT_BATCHES).write.option(
-            "path", new_version_path(root, batches)).saveAsTable(batches)
+    releases = Releases(spark, database, root)
+    since = releases.current()
+    stored = run_all({t: (lambda t=t: spark.table(f"{database}.{t}").count()) for t in TABLES})
+    added = dict.fromkeys(TABLES, 0)
     name = batch_name(payments)
-    noted = spark.table(batches).where(F.col("batch") == name).first()
-    if noted:
-        path = noted["sales_path"]
-    else:
-        path = new_version_path(root, f"{database}.sales_batch")
+    if not spark.table(f"{database}.payment_batches").where(F.col("batch") == name).first():
         start = next_key_start(spark.table(f"{database}.factSales"), "sales_key")
-        sales = rental.fact_sales(payments, src["rental"], src["inventory"], start)
-        write_version(cast_to_schema(sales, schemas.FACT_SALES), path)
-        spark.createDataFrame([(name, path)], PAYMENT_BATCHES).write.insertInto(batches)
-    append_missing(spark, f"{database}.dimDate", cast_to_schema(rental.dim_date(payments), schemas.DIM_DATE),
-                   "date_key")
-    sales = spark.read.schema(schemas.FACT_SALES).parquet(path)
-    dimensions = [spark.table(f"{database}.{t}") for t in TABLES[:4]]
-    for lost in rental.orphan_summary(rental.fact_sales_orphans(sales, *dimensions)).collect():
-        log.warning("%d new sales refer to %d missing keys of the %s dimension",
-                    lost["fact_rows"], lost["missing_keys"], lost["dimension"])
-    append_missing(spark, f"{database}.factSales", sales, "sales_key")
-    after = counts()
-    return spark.createDataFrame([(t, before[t], after[t] - before[t], after[t]) for t in TABLES],
+        dates = rental.dim_date(payments).join(spark.table(f"{database}.dimDate"), "date_key", "left_anti")
+        written = {
+            "dimDate": releases.write("dimDate", cast_to_schema(dates, schemas.DIM_DATE)),
+            "factSales": releases.write("factSales", cast_to_schema(
+                rental.fact_sales(payments, src["rental"], src["inventory"], start), schemas.FACT_SALES)),
+        }
+        new = {t: spark.read.parquet(path) for t, path in written.items()}
+        dimensions = [spark.table(f"{database}.{t}") for t in TABLES[:4]]
+        dimensions[0] = dimensions[0].unionByName(new["dimDate"])
+        for lost in rental.orphan_summary(rental.fact_sales_orphans(new["factSales"], *dimensions)).collect():
+            log.warning("%d new sales refer to %d missing keys of the %s dimension",
+                        lost["fact_rows"], lost["missing_keys"], lost["dimension"])
+        added |= {t: rows.count() for t, rows in new.items()}
+        written["payment_batches"] = releases.write(
+            "payment_batches", spark.createDataFrame([(name,)], schemas.PAYMENT_BATCHES))
+        releases.publish({}, written, since)
+    return spark.createDataFrame([(t, stored[t], added[t], stored[t] + added[t]) for t in TABLES],
                                  "table_name string, stored_rows bigint, added_rows bigint, row_count bigint")
 
 

@@ -104,3 +104,6 @@ KEYED_HISTORY = columns(
     "sessionId BIGINT")
 
 NAMES = columns("FirstName STRING, LastName STRING")
+
+#: Batches of payments that the rental tables hold, by the hash of their rows.
+PAYMENT_BATCHES = columns("batch STRING")

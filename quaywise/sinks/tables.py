@@ -155,22 +155,6 @@ def batch_name(batch: DataFrame) -> str:
     return f"{seen[0]}:{seen[1]}"
 
 
-def append_missing(spark: SparkSession, name: str, rows: DataFrame, key: str) -> None:
-    """Append the ``rows`` whose ``key`` table ``name`` lacks, so that a repeated append adds nothing.
-
-    Only stored keys in the range of the new ones are looked at, which lets the scan
-    skip the files of earlier batches.
-    """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return
-    present = spark.table(name).select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
-    # A table cannot be appended to while it is read, so the missing rows are stored first.
-    path = new_run_dir(spark, "append")
-    rows.join(present, key, "left_anti").select(*spark.table(name).columns).write.parquet(path)
-    append_from_version(spark, name, path)
-
-
 def insert_by_position(spark: SparkSession, name: str, df: DataFrame,
                        columns: Sequence[str] | None = None) -> None:
     """Append ``df`` through a column list, matching by position and casting.
