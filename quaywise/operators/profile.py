@@ -85,8 +85,3 @@ def infer_text_types(df: DataFrame) -> DataFrame:
             .otherwise("string"))
     return counted.select(F.col("position").cast("int"), "column_name",
                           kind.alias("data_type"))
-
-
-def schema_report(schema: T.StructType, skip: Sequence[str] = ()) -> list[tuple[str, str]]:
-    """(column name, Spark type name) for each top-level field."""
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name not in skip]

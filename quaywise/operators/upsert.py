@@ -23,12 +23,6 @@ def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return df.where(~any_null), df.where(any_null)
 
 
-def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 rest: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the batch's last write by ``order`` (NULLs smallest)."""
-    return greatest_per_key(batch, keys, order, rest)
-
-
 def keyed_upsert(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A key present in the (reduced) batch takes the batch's row; others keep theirs.
 

@@ -5,7 +5,7 @@ loop), filtered to rows that name an artist, projected by position and
 written as one quoted CSV dataset. Keyed tables keep the last write per key
 by an explicit ordering, reduced per key before the shuffle; they are
 stored bucketed on their lookup key and sorted by their clustering columns so
-that a single-column lookup reads one bucket. Defaults that depend on the data (the first
+that a lookup reads one bucket. Defaults that depend on the data (the first
 session with a fourth item, the most played title) are single-row aggregates
 joined back to the history, so no value travels through the driver.
 """
@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +28,9 @@ from quaywise.plans import schemas
 from quaywise.session import new_run_dir
 from quaywise.sinks.files import csv_quote_all_sink
 from quaywise.sinks.tables import (
+    create_table,
     drop_table,
+    insert_values,
     new_version_path,
     publish_table,
     run_database,
@@ -44,6 +48,7 @@ SECOND_BATCH_MS = 1767225600000
 
 KEY = ["artist", "length", "song_title"]
 KEY_BY_TITLE = ["artist", "song_title"]
+LOOKUP_KEY = "user_session_key"
 
 
 def _text_schema(schema: T.StructType) -> T.StructType:
@@ -178,6 +183,26 @@ def partial_upsert_keyed_history(spark: SparkSession, batch: DataFrame, table: s
     return spark.table(table)
 
 
+def insert_history_rows(spark: SparkSession, table: str, root: str, rows: Sequence[Sequence]) -> DataFrame:
+    """Insert literal rows (artist, song_title, length, itemInSession, sessionId) into a stored history.
+
+    A row replaces the stored one with its key; of several with one key the last wins.
+    Rows with a NULL key part are rejected and counted in the log. Returns the table.
+    """
+    stored = spark.table(table)
+    given = f"{table}_inserted"
+    schema = T.StructType([*stored.schema.fields, T.StructField("nth", T.LongType())])
+    drop_table(spark, given)
+    create_table(spark, given, schema, new_version_path(root, given))
+    insert_values(spark, given, schema.fieldNames(), [(*row, nth) for nth, row in enumerate(rows)])
+    ok, rejected = split_null_keys(spark.table(given), KEY)
+    _report_rejected(rejected, "inserted rows")
+    last = greatest_per_key(ok, KEY, ["nth"]).select(*stored.columns)
+    publish_table(spark, keyed_upsert(stored, last, KEY), table, root)
+    drop_table(spark, given)
+    return spark.table(table)
+
+
 def _with_ts(history: DataFrame) -> DataFrame:
     return history if "ts" in history.columns else history.withColumn("ts", F.lit(None).cast("long"))
 
@@ -217,11 +242,31 @@ def song_user_table(history: DataFrame) -> DataFrame:
                          F.col("lastName").alias("last_name"))
 
 
+def user_session_key(user_id: Column, session_id: Column) -> Column:
+    """One number for a listener's session.
+
+    Spark skips the other buckets of a table only if it is bucketed by a single column,
+    so the lookup table is bucketed by this one, and lookups filter on it too.
+    """
+    return F.xxhash64(user_id.cast("long"), session_id.cast("long"))
+
+
+def keyed_user_sessions(history: DataFrame) -> DataFrame:
+    return user_session_table(history).withColumn(
+        LOOKUP_KEY, user_session_key(F.col("user_id"), F.col("session_id")))
+
+
+def stored_user_session(table: DataFrame, user_id: int | None, session_id: int | None) -> DataFrame:
+    """One listener's session from the stored lookup table, reading a single bucket."""
+    user, session = F.lit(user_id).cast("long"), F.lit(session_id).cast("long")
+    return table.where((F.col(LOOKUP_KEY) == user_session_key(user, session))
+                       & (F.col("user_id") == user) & (F.col("session_id") == session)).drop(LOOKUP_KEY)
+
+
 # Lookup tables: (name, builder, bucket columns, sort columns).
 LOOKUPS = [
     ("session_items", session_item_table, ["session_id"], ["session_id", "item_in_session"]),
-    ("user_session_items", user_session_table, ["user_id", "session_id"],
-     ["user_id", "session_id", "item_in_session"]),
+    ("user_session_items", keyed_user_sessions, [LOOKUP_KEY], [LOOKUP_KEY, "user_id", "session_id", "item_in_session"]),
     ("song_users", song_user_table, ["song"], ["song", "user_id"]),
 ]
 
@@ -310,25 +355,30 @@ def song_listeners(history: DataFrame, title: str | None = None) -> DataFrame:
 
 
 def answer_history_questions(spark: SparkSession, history: DataFrame, database: str, root: str,
-                             item: int = 4, user_id: int = 7) -> DataFrame:
+                             item: int = 4, user_id: int = 7, session_id: int | None = None,
+                             user_session_id: int | None = None, title: str | None = None) -> DataFrame:
     """Store one keyed table per question, answer all three from them, then drop them.
 
-    1: what was heard at position ``item`` of the first session that has one; 2: the songs
-    of listener ``user_id`` in their first session; 3: who heard the most played title.
+    1: what was heard at position ``item`` of session ``session_id``, by default the first
+    that has one; 2: the songs of listener ``user_id`` in ``user_session_id``, by default
+    their first session; 3: who heard ``title``, by default the most played one.
     ``question`` tells the answers apart; columns that a question does not name are NULL.
     """
     for name, *_ in LOOKUPS:
         publish_lookup(spark, history, name, database, root)
-    at_item, of_user = history.agg(F.min(F.when(F.col("itemInSession") == item, F.col("sessionId"))),
-                                   F.min(F.when(F.col("userId") == user_id, F.col("sessionId")))).first()
-    top = (history.where("song IS NOT NULL").groupBy("song").count()
-           .orderBy(F.col("count").desc(), "song").first())
+    if session_id is None:
+        session_id = history.where(F.col("itemInSession") == item).agg(F.min("sessionId")).first()[0]
+    if user_session_id is None:
+        user_session_id = history.where(F.col("userId") == user_id).agg(F.min("sessionId")).first()[0]
+    if title is None:
+        top = history.where("song IS NOT NULL").groupBy("song").count().orderBy(F.col("count").desc(), "song").first()
+        title = top["song"] if top else None
     items, playlists, listeners = (spark.table(f"{database}.{name}") for name, *_ in LOOKUPS)
-    first = items.where((F.col("session_id") == F.lit(at_item)) & (F.col("item_in_session") == item)) \
+    first = items.where((F.col("session_id") == F.lit(session_id)) & (F.col("item_in_session") == item)) \
         .select(F.lit(1).alias("question"), "artist", F.col("song_title").alias("song"), "length")
-    second = playlists.where((F.col("user_id") == user_id) & (F.col("session_id") == F.lit(of_user))) \
+    second = stored_user_session(playlists, user_id, user_session_id) \
         .select(F.lit(2).alias("question"), "item_in_session", "artist", "song", "first_name", "last_name")
-    third = listeners.where(F.col("song") == F.lit(top["song"] if top else None)) \
+    third = listeners.where(F.col("song") == F.lit(title)) \
         .select(F.lit(3).alias("question"), "first_name", "last_name")
     answers = second.unionByName(first, True).unionByName(third, True).select(
         "question", "item_in_session", "artist", "song", "length", "first_name", "last_name")
@@ -385,7 +435,7 @@ def session_item_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_session_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     database, root = _run_space(spark)
-    return publish_lookup(spark, _history(spark, source_dir), "user_session_items", database, root)
+    return publish_lookup(spark, _history(spark, source_dir), "user_session_items", database, root).drop(LOOKUP_KEY)
 
 
 def song_user_table_job(spark: SparkSession, source_dir: str) -> DataFrame:

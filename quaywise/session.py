@@ -49,16 +49,6 @@ def shared_dir(spark: SparkSession) -> str:
     return f"{warehouse}/_quaywise"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the context's reliable checkpoints at the shared folder if none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    target = f"{shared_dir(spark)}/checkpoints"
-    spark.sparkContext.setCheckpointDir(target)
-    return target
-
-
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name below the shared folder for one job run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

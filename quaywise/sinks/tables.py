@@ -62,11 +62,6 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, location:
               f"{_layout(bucket_cols, sort_cols, num_buckets)} LOCATION '{location}'")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else ""
-
-
 def stored_buckets(spark: SparkSession, name: str) -> int | None:
     """The bucket count table ``name`` was created with; None if absent or not bucketed."""
     if not spark.catalog.tableExists(name):
@@ -181,8 +176,3 @@ def insert_values(spark: SparkSession, name: str, columns: Sequence[str],
     target = {f.name: f for f in spark.table(name).schema.fields}
     schema = T.StructType([T.StructField(c, target[c].dataType, True) for c in columns])
     insert_by_position(spark, name, spark.createDataFrame([tuple(r) for r in rows], schema), columns)
-
-
-def replace_table_as_select(spark: SparkSession, name: str, df: DataFrame, root: str) -> str:
-    """Drop-and-rebuild semantics without a window in which the table is missing."""
-    return publish_table(spark, df, name, root)

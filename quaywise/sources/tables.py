@@ -8,8 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """All rows and columns of a catalog table."""
-    return spark.table(name)

@@ -1,107 +1,81 @@
 """The keyed listening history maintained from the event log read as a stream.
 
-The keyed table is partitioned by a hash bucket of its key. A micro-batch
-reads only the buckets its keys fall in (a semi-join on the bucket column,
-which Spark turns into partition pruning), merges them with the batch, writes
-the merged buckets to a new version folder and repoints each touched
-partition with one catalog call. Untouched buckets are neither read nor
-rewritten, so the cost of a batch follows its size, not the table's.
+A micro-batch is reduced to its last write per key and added as it is, so a small batch
+writes few rows however large the table has grown. Readers use a view that picks the last
+write per key. To keep that cheap, a batch takes earlier ones in when it is added: going
+back from the newest, every release that is not over twice as large as what has been
+gathered so far is merged with it. Sizes then at least double from one release to the one
+before, so there are few of them, and a row is rewritten about once per doubling of the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywise.operators.pick import greatest_per_key
 from quaywise.operators.upsert import split_null_keys
 from quaywise.plans.history import KEY, KEYED_COLUMNS, KEYED_ORDER, history_rows, keyed_input
-from quaywise.sinks.tables import new_version_path, schema_ddl
+from quaywise.sinks.releases import Releases
 from quaywise.streaming.common import start
 
 # The stored rows keep their item position, so a later batch can be compared
 # with them on the full (sessionId, itemInSession, names) ordering.
 STORED = KEYED_COLUMNS + ["itemInSession"]
-BUCKET = "key_bucket"
-
-
-def key_bucket(num_buckets: int) -> Column:
-    """The partition a key belongs to."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(num_buckets)).cast("int")
 
 
 def _reduce(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, KEY, KEYED_ORDER, ["itemInSession"]).select(*STORED)
+    return greatest_per_key(rows, KEY, KEYED_ORDER, []).select(*STORED)
 
 
-BUCKETS_PROPERTY = "quaywise.key_buckets"
+def _show_last_writes(spark: SparkSession, table: str, changes: str) -> None:
+    """Let ``table`` show the last write per key among all stored ``changes``."""
+    if spark.catalog.tableExists(table):
+        return
+    latest = ", ".join(f"{c} DESC NULLS LAST" for c in KEYED_ORDER)
+    spark.sql(f"CREATE VIEW {table} AS SELECT {', '.join(STORED)} FROM (SELECT *, row_number() OVER "
+              f"(PARTITION BY {', '.join(KEY)} ORDER BY {latest}) AS nth FROM {changes}) WHERE nth = 1")
 
 
-def table_buckets(spark: SparkSession, table: str, num_buckets: int) -> int:
-    """The table's bucket count, fixed when it was created; ``num_buckets`` for a new table.
+def merge_history_batch(spark: SparkSession, batch: DataFrame, table: str, root: str) -> None:
+    """Add a batch of log events to the keyed history ``table`` (``database.name``).
 
-    Keys map to buckets by this count, so it never changes for a table.
+    Adding a batch twice changes nothing that readers see.
     """
-    if not spark.catalog.tableExists(table):
-        return num_buckets
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    return int(props[BUCKETS_PROPERTY])
-
-
-def _create(spark: SparkSession, table: str, schema: T.StructType, location: str,
-            num_buckets: int) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl(schema)}, {BUCKET} INT) "
-              f"USING parquet PARTITIONED BY ({BUCKET}) LOCATION '{location}' "
-              f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{num_buckets}')")
-
-
-def _partitions(spark: SparkSession, table: str) -> set[int]:
-    return {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-
-
-def merge_history_batch(spark: SparkSession, batch: DataFrame, table: str, root: str,
-                        num_buckets: int) -> None:
-    """Keep, per key, the greater of the stored row and the batch's last write.
-
-    ``num_buckets`` applies when the table is created; an existing table keeps
-    its own bucket count.
-    """
-    num_buckets = table_buckets(spark, table, num_buckets)
+    database, name = table.split(".")
+    changes = f"{name}_changes"
+    releases = Releases(spark, database, root)
+    since = releases.current()
     ok, _ = split_null_keys(keyed_input(history_rows(batch)), KEY)
-    reduced = _reduce(ok).withColumn(BUCKET, key_bucket(num_buckets))
-    _create(spark, table, reduced.drop(BUCKET).schema, new_version_path(root, table), num_buckets)
-    touched = reduced.select(BUCKET).distinct()
-    stored = spark.table(table).join(touched, BUCKET, "left_semi").select(*STORED)
-    merged = _reduce(stored.unionByName(reduced.select(*STORED))) \
-        .withColumn(BUCKET, key_bucket(num_buckets))
-    version = new_version_path(root, table)
-    merged.write.partitionBy(BUCKET).parquet(version)
-    written = spark.read.schema(merged.schema).parquet(version)
-    buckets = sorted(r[0] for r in written.select(BUCKET).distinct().collect())
-    present = _partitions(spark, table)
-    for b in buckets:
-        where = f"{version}/{BUCKET}={b}"
-        if b in present:
-            spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET}={b}) SET LOCATION '{where}'")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({BUCKET}={b}) LOCATION '{where}'")
-    spark.catalog.refreshTable(table)
+    path = releases.write(changes, _reduce(ok))
+    gathered = spark.read.parquet(path)
+    size = gathered.count()
+    releases.declare(changes, gathered.schema)
+    if size:
+        merged = []
+        for release in reversed(releases.seen(changes)):
+            earlier = releases.rows(changes, gathered.schema, release)
+            count = earlier.count()
+            if count > 2 * size:
+                break
+            merged.append(release)
+            gathered, size = gathered.unionByName(earlier), size + count
+        if merged:
+            path = releases.write(changes, _reduce(gathered))
+        releases.publish({}, {changes: path}, since, instead=merged)
+    _show_last_writes(spark, table, f"{database}.{changes}")
 
 
 def keyed_history_stream(events: DataFrame, table: str, root: str, checkpoint: str,
-                         num_buckets: int | None = None, available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Fold each micro-batch of log events into the keyed history table.
 
-    The merge is a maximum, so replaying a batch after a restart is harmless
-    and the final table does not depend on where the batches were cut.
+    The last write per key is a maximum, so replaying a batch after a restart is harmless
+    and the table does not depend on where the batches were cut.
     """
-    spark = events.sparkSession
-    buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_history_batch(batch.sparkSession, batch, table, root, buckets)
+        merge_history_batch(batch.sparkSession, batch, table, root)
 
     return start(events, merge, checkpoint, available_now=available_now)
 

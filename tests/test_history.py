@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaywise.plans import history, history_sql
+from quaywise.sinks.tables import publish_table
 from tests.oracle import assert_same_rows, normalized
 
 CASES = [
@@ -140,3 +141,37 @@ def test_history_query_tables_rerun_gives_same_tables(spark, scratch):
     second = sorted(tuple(r) for r in history.history_query_tables(spark, folder, "hist_rerun", root).collect())
     assert first == second == [("session_items", 2), ("song_users", 2), ("user_session_items", 2)]
     assert {n: normalized(spark.table(f"hist_rerun.{n}").collect()) for n, *_ in history.LOOKUPS} == tables
+
+
+def test_one_session_of_a_listener_reads_one_bucket(spark, sf_tiny, scratch):
+    hist = history.history_rows(spark.read.parquet(f"{sf_tiny}/play_log.parquet"))
+    table = history.publish_lookup(spark, hist, "user_session_items", "hist_session", f"{scratch}/hist_session", 4)
+    user, session = hist.where("userId IS NOT NULL").select("userId", "sessionId").first()
+    found = history.stored_user_session(table, user, session)
+    assert "SelectedBucketsCount: 1 out of 4" in found._jdf.queryExecution().executedPlan().toString()
+    expected = history.user_session_table(hist).where((F.col("user_id") == user) & (F.col("session_id") == session))
+    assert normalized(found.collect()) == normalized(expected.collect())
+
+
+def test_questions_take_parameters(spark, sf_tiny, scratch):
+    hist = history.history_rows(spark.read.parquet(f"{sf_tiny}/play_log.parquet"))
+    row = hist.where("userId IS NOT NULL AND song IS NOT NULL").orderBy(F.desc("ts")).first()
+    answers = history.answer_history_questions(
+        spark, hist, "hist_asked", f"{scratch}/hist_asked", item=row["itemInSession"], user_id=row["userId"],
+        session_id=row["sessionId"], user_session_id=row["sessionId"], title=row["song"]).collect()
+    assert {r["question"]: r["song"] for r in answers if r["question"] == 1} == {1: row["song"]}
+    assert len([r for r in answers if r["question"] == 2]) == history.session_playlist(
+        hist, row["userId"], row["sessionId"]).count()
+    assert len([r for r in answers if r["question"] == 3]) == history.song_listeners(hist, row["song"]).count()
+
+
+def test_inserted_rows_replace_stored_ones(spark, scratch):
+    # Made-up history.
+    schema = "artist string, song_title string, length float, itemInSession int, sessionId bigint"
+    spark.sql("CREATE DATABASE IF NOT EXISTS hist_insert")
+    table, root = "hist_insert.t", f"{scratch}/hist_insert"
+    publish_table(spark, spark.createDataFrame([("a", "s", 1.1, 1, 1), ("b", "s", 2.0, 1, 1)], schema), table, root)
+    rows = [("a", "s", 1.1, 8, 8), ("a", "s", 1.1, 9, 9), ("O'x \"y\"", "50% \\", 1.5, 1, 1), (None, "s", 1.0, 1, 1)]
+    for _ in range(2):
+        got = history.insert_history_rows(spark, table, root, rows)
+        assert sorted((r[0], r[1], r[3]) for r in got.collect()) == [("O'x \"y\"", "50% \\", 1), ("a", "s", 9), ("b", "s", 1)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaywise.plans import history, music, schemas, traffic
+from quaywise.sinks.releases import Releases
 from quaywise.streaming import keyed_history, songplays, staging, station_traffic
 from quaywise.streaming.common import file_stream
 from tests.oracle import normalized
@@ -68,11 +69,28 @@ def test_keyed_history_stream_equals_batch_and_replay_is_harmless(spark, sf_tiny
     want = normalized(history.keyed_history(history.history_rows(events))[0].collect())
     assert normalized(keyed_history.keyed_history_rows(spark, table).collect()) == want
     # Replaying a batch (as after a crash before the commit) changes nothing.
-    keyed_history.merge_history_batch(spark, spark.read.parquet(files[0]), table,
-                                      f"{run_dir}/tables", 4)
+    keyed_history.merge_history_batch(spark, spark.read.parquet(files[0]), table, f"{run_dir}/tables")
     assert normalized(keyed_history.keyed_history_rows(spark, table).collect()) == want
 
 
+def test_small_history_batches_write_few_rows_and_leave_few_releases(spark, sf_tiny, run_dir):
+    events = history.history_rows(spark.read.parquet(f"{sf_tiny}/play_log.parquet"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS s_small")
+    releases = Releases(spark, "s_small", run_dir)
+    keyed_history.merge_history_batch(spark, events, "s_small.history", run_dir)
+    large = releases.seen("history_changes")
+    single = events.limit(1).collect()[0].asDict()
+    for n in range(9):  # made-up later plays of one song
+        batch = spark.createDataFrame([single | {"sessionId": 10**9 + n, "song": f"New {n % 4}"}], events.schema)
+        keyed_history.merge_history_batch(spark, batch, "s_small.history", run_dir)
+    stored = releases.seen("history_changes")
+    assert stored[0] == large[0] and len(stored) <= 4
+    assert spark.table("s_small.history_changes").where(F.col("sessionId") >= 10**9).count() <= 9
+    newest = spark.table("s_small.history").where(F.col("sessionId") >= 10**9)
+    assert sorted((r["song_title"], r["sessionId"] - 10**9) for r in newest.collect()) == [
+        ("New 0", 8), ("New 1", 5), ("New 2", 6), ("New 3", 7)]
+
+
 def test_songplays_stream_numbers_across_batches(spark, sf_tiny, run_dir):
     events = spark.read.parquet(f"{sf_tiny}/play_log.parquet")
     songs = spark.read.parquet(f"{sf_tiny}/song_catalog.parquet")
