@@ -6,9 +6,9 @@ small summary (one value per column) reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,45 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
              F.col("max").cast("double"))
 
 
+#: Frequent values are reported from a share between the two promised ones, as counts are estimates.
+FREQUENT_SHARE = 0.0075
+TRACKED_VALUES = 10_000  # estimated counts are off by less than 0.05% of the rows
+QUARTILE_ACCURACY = 1_000  # ranks are off by at most a thousandth of the rows
+
+
+def _filling(rows: Column) -> Callable[[Column], Column]:
+    return lambda entry: entry["item"].isNotNull() & (entry["count"] > rows)
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Filled rows, distinct values, quartiles and frequent values of every column.
+
+    All of it comes from one pass, in sketches of bounded size that tasks merge. Distinct
+    values are off by about 1%. Every value that fills more than 1% of a column's filled
+    rows is listed, and none that fills less than 0.5%. Quartiles are NULL for other than
+    numeric columns, frequent values for columns of fractions.
+    """
+    aggs, rows = [], []
+    for i, field in enumerate(df.schema.fields):
+        x = F.col(f"`{field.name}`")
+        numeric = isinstance(field.dataType, _NUMERIC)
+        listed = not isinstance(field.dataType, (T.FloatType, T.DoubleType, T.DecimalType))
+        quartiles = F.percentile_approx(x, [0.25, 0.5, 0.75], QUARTILE_ACCURACY).cast("array<double>")
+        frequent = F.call_function("approx_top_k", x, F.lit(int(1 / FREQUENT_SHARE) + 1), F.lit(TRACKED_VALUES))
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(x.isNotNull(), F.xxhash64(x)), 14))
+        aggs += [F.count(x).alias(f"n{i}"), distinct.alias(f"d{i}"),
+                 (quartiles if numeric else F.first(F.lit(None).cast("array<double>"))).alias(f"q{i}"),
+                 (frequent if listed else F.first(F.lit(None).cast("array<struct<item:string,count:bigint>>"))).alias(f"t{i}")]
+        often = F.transform(F.filter(f"t{i}", _filling(F.col(f"n{i}") * FREQUENT_SHARE)), lambda e: e["item"].cast("string"))
+        rows.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.col(f"n{i}").alias("filled"),
+            F.when(F.col(f"n{i}") > 0, F.col(f"d{i}")).otherwise(0).alias("distinct_values"),
+            *[F.get(f"q{i}", F.lit(k)).alias(name) for k, name in enumerate(["low_quartile", "median", "high_quartile"])],
+            (F.coalesce(often, F.array().cast("array<string>")) if listed else F.lit(None).cast("array<string>"))
+            .alias("frequent_values")))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 

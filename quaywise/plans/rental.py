@@ -22,6 +22,7 @@ from quaywise.functions.casting import cast_to_schema
 from quaywise.functions.text import array_to_text, trim_trailing_spaces
 from quaywise.functions.time import date_key, is_weekend, iso_week
 from quaywise.operators.constraints import orphan_keys, table_violations, violation_report
+from quaywise.operators.keys import keys_and_references
 from quaywise.operators.numbering import global_row_number
 from quaywise.plans import schemas
 from quaywise.plans.concurrent import run_all
@@ -302,3 +303,8 @@ def rental_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     database = run_database(spark, "rental")
     return rental_warehouse(spark, sources(spark, source_dir), database,
                             new_run_dir(spark, "rental"))
+
+
+def find_keys_and_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The keys of the source tables and the columns that refer to them; the source declares none."""
+    return keys_and_references(sources(spark, source_dir))
