@@ -1,23 +1,19 @@
 """The keyed listening history maintained from the event log read as a stream.
 
-A micro-batch is reduced to its last write per key and added as it is, so a small batch
-writes few rows however large the table has grown. Readers use a view that picks the last
-write per key. To keep that cheap, a batch takes earlier ones in when it is added: going
-back from the newest, every release that is not over twice as large as what has been
-gathered so far is merged with it. Sizes then at least double from one release to the one
-before, so there are few of them, and a row is rewritten about once per doubling of the table.
+A micro-batch is reduced to its last write per key and added to the stored changes;
+readers use a view that picks the last write per key among all of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywise.operators.pick import greatest_per_key
 from quaywise.operators.upsert import split_null_keys
 from quaywise.plans.history import KEY, KEYED_COLUMNS, KEYED_ORDER, history_rows, keyed_input
 from quaywise.sinks.releases import Releases
+from quaywise.streaming.changes import gather_changes
 from quaywise.streaming.common import start
 
 # The stored rows keep their item position, so a later batch can be compared
@@ -49,21 +45,11 @@ def merge_history_batch(spark: SparkSession, batch: DataFrame, table: str, root:
     since = releases.current()
     ok, _ = split_null_keys(keyed_input(history_rows(batch)), KEY)
     path = releases.write(changes, _reduce(ok))
-    gathered = spark.read.parquet(path)
-    size = gathered.count()
-    releases.declare(changes, gathered.schema)
-    if size:
-        merged = []
-        for release in reversed(releases.seen(changes)):
-            earlier = releases.rows(changes, gathered.schema, release)
-            count = earlier.count()
-            if count > 2 * size:
-                break
-            merged.append(release)
-            gathered, size = gathered.unionByName(earlier), size + count
-        if merged:
-            path = releases.write(changes, _reduce(gathered))
-        releases.publish({}, {changes: path}, since, instead=merged)
+    written = spark.read.parquet(path)
+    releases.declare(changes, written.schema)
+    if not written.isEmpty():
+        path, merged = gather_changes(releases, changes, path, _reduce)
+        releases.publish({}, {changes: path}, since, {changes: merged})
     _show_last_writes(spark, table, f"{database}.{changes}")
 
 

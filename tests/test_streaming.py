@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from quaywise.plans import history, music, schemas, traffic
 from quaywise.sinks.releases import Releases
-from quaywise.streaming import keyed_history, songplays, staging, station_traffic
+from quaywise.streaming import keyed_history, listening_sessions, songplays, staging, station_traffic
 from quaywise.streaming.common import file_stream
-from tests.oracle import normalized
+from tests.oracle import assert_same_rows, normalized
 
 
 def _ordered_files(df, folder, parts):
@@ -127,3 +127,16 @@ def test_log_staging_stream_loads_each_file_once(spark, sf_tiny, run_dir):
     got = staging.staged_rows(spark, table)
     assert got.columns == schemas.STAGING_EVENTS.fieldNames()
     assert normalized(got.collect()) == normalized(events.collect())
+
+
+def test_sessions_do_not_depend_on_the_order_of_plays(spark, sf_tiny, odd_dir, run_dir):
+    for folder in (sf_tiny, odd_dir):
+        assert_same_rows(listening_sessions.listening_sessions(spark.read.parquet(f"{folder}/play_log.parquet")),
+                         listening_sessions.LISTENING_SESSIONS, folder)
+    events = spark.read.parquet(f"{sf_tiny}/play_log.parquet")
+    spark.sql("CREATE DATABASE IF NOT EXISTS s_sessions")
+    parts = [events.where(F.pmod(F.xxhash64("ts", "userId"), F.lit(16)).between(*b)) for b in ((0, 9), (10, 14), (15, 15))]
+    for batch in (*parts, *parts, events.limit(0)):  # plays of all times in each, and every batch twice
+        listening_sessions.merge_session_batch(spark, batch, "s_sessions", run_dir)
+    got = listening_sessions.stored_sessions(spark, "s_sessions")
+    assert normalized(got.collect()) == normalized(listening_sessions.listening_sessions(events).collect())
