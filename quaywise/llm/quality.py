@@ -1,113 +1,94 @@
-"""Judge texts by how surprising their words are to a model of trusted text.
-
-The model is an interpolated modified Kneser-Ney model over words and punctuation marks,
-counted over all trusted texts. The logarithm of a word's probability is a sum of weights
-of the n-grams that end with it or before it, so the model is one table of n-grams that
-grows with the trusted text, and a text is scored by joining its n-grams with that table.
-A text is refused if its perplexity, or the share of it that repeats its own n-grams, is above
-what nearly all trusted texts of its language stay below.
+"""Judge texts by how surprising they are to a language model of trusted text.
+
+The model is an interpolated modified Kneser-Ney model over runs of up to six characters,
+counted over all trusted texts, so it knows spelling, endings and which words follow each
+other. Counts, contexts and shorter runs are joined by key, whatever their number. A text
+is scored where it lies: the model, which grows far more slowly than the texts it was
+counted from, is dealt into shards of bounded size by the character before the predicted
+one, and each shard scores the characters that follow its own. A text is refused if its
+perplexity, or the share of it that repeats its own words, is above what nearly all trusted
+texts of its language stay below; a quarter of these is kept from the model to tell.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywise.llm.common import BROADCAST_IDS, rows_with_ids, stored
+from quaywise.llm.common import rows_with_ids, stored
 from quaywise.sources.tables import parquet_table
 
-ORDER = 3
-TRUSTED_SHARE = 0.998
-BLOCK_WORDS = 1_000_000
-START, END = 0x1F3A5C7E9B2D4860, 0x2E4C6A8817F5D3B1  # stand before and after each text's words
-TURN = 21  # bits by which an n-gram's key is rotated before the next word's hash is added
-#: Scripts written without blanks; each of their characters counts as a word.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]++|[^\s\p{{L}}\p{{M}}\p{{N}}]"
+ORDER = 6
+BITS = 10  # a run of characters is one number of ORDER times BITS bits, with its length on top
+SYMBOLS = 1021  # characters beyond share numbers with earlier ones; texts seldom mix scripts
+END, START = 1021, 1022
+TRUSTED_SHARE = 0.999
+HELD_OUT = 4  # one trusted text in so many sets the limits instead of teaching the model
+BLOCK_CHARACTERS = 1_000_000
+SHARD_RUNS = 4_000_000  # 64 MB
 
 
-def hashed_words(texts: DataFrame) -> DataFrame:
-    """``text_key`` and the hashes of the words of every text that is not empty."""
-    words = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
-    return texts.where("text <> ''").select(F.xxhash64("text").alias("text_key"), words.alias("words"))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts in blocks: all words with their borders, each word's text, and its place in the text."""
+def _blocks(texts: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts in blocks: all characters as numbers, each text padded, and where texts start."""
     held, size = [], 0
-
-    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys = np.concatenate([b.column("text_key").to_numpy() for b in held])
-        lengths = np.concatenate([b.column("words").value_lengths().to_numpy() for b in held]).astype(np.int64)
-        flat = np.concatenate([b.column("words").flatten().to_numpy() for b in held])
-        padded = lengths + ORDER
-        ends = np.cumsum(padded)
-        words = np.full(ends[-1], START, dtype=np.int64)
-        words[np.arange(len(flat)) + np.repeat(ORDER * np.arange(len(keys)) + ORDER - 1, lengths)] = flat
-        words[ends - 1] = END
-        return words, np.repeat(keys, padded), np.arange(len(words)) - np.repeat(ends - padded, padded)
-
-    for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-            size += len(batch.column("words").flatten()) + ORDER * batch.num_rows
-        if size >= BLOCK_WORDS:
-            yield block()
+    front, back = np.full(ORDER - 1, START, dtype=np.int64), np.array([END])
+    for text in texts:
+        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4") % SYMBOLS
+        held.append(np.concatenate([front, codes, back]))
+        size += len(codes)
+        if size >= BLOCK_CHARACTERS:
+            yield np.concatenate(held), np.cumsum([0, *map(len, held)])
             held, size = [], 0
     if held:
-        yield block()
-
+        yield np.concatenate(held), np.cumsum([0, *map(len, held)])
 
-def _keys(words: np.ndarray) -> list[np.ndarray]:
-    """For each order, the keys of the n-grams that end at each word."""
-    words = words.view(np.uint64)
-    keys = [words]
-    for _ in range(1, ORDER):
-        before = np.concatenate([words[:1], keys[-1][:-1]])
-        keys.append((before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ words)
-    return [k.view(np.int64) for k in keys]
 
+def _runs(codes: np.ndarray) -> list[np.ndarray]:
+    """For each length, the runs of characters that end at each place."""
+    runs, ending = [], np.zeros(len(codes), dtype=np.int64)
+    for n in range(ORDER):
+        ending = ending | np.concatenate([np.zeros(n, dtype=np.int64), codes[:len(codes) - n]]) << BITS * n
+        runs.append(ending | (n + 1) << BITS * ORDER)
+    return runs
 
-def _key(words: list[str]) -> Column:
-    """The same key from columns, the last word first."""
-    def longer(key: Column, word: str) -> Column:
-        return F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN)).bitwiseXOR(F.col(word))
 
-    return reduce(longer, words[-2::-1], F.col(words[-1]))
+def _places(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The places of characters that are predicted: all but the padding before a text."""
+    predicted = np.ones(len(codes), dtype=bool)
+    predicted[(starts[:-1, None] + np.arange(ORDER - 1)).ravel()] = False
+    return np.flatnonzero(predicted)
 
 
-def _runs(ordered: np.ndarray) -> np.ndarray:
-    """Where runs of equal values start."""
-    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+def count_runs(texts: DataFrame) -> DataFrame:
+    """How often each run of ``ORDER`` characters occurs in ``texts``: ``run`` and ``n``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, n = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        for codes, starts in _blocks(t for b in batches for t in b.column("text").to_pylist()):
+            new = np.unique(_runs(codes)[-1][_places(codes, starts)], return_counts=True)
+            runs, where = np.unique(np.concatenate([runs, new[0]]), return_inverse=True)
+            n = np.bincount(where, np.concatenate([n, new[1]]), minlength=len(runs)).astype(np.int64)
+            if len(runs) > SHARD_RUNS:
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], names=["run", "n"])
+                runs, n = runs[:0], n[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], names=["run", "n"])
 
+    return texts.where("text <> ''").select("text").mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(
+        F.sum("n").alias("n"))
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """All n-grams of the highest order: words ``w0`` (the last), ``w1``, ..., and how often they occur.
 
-    ``first`` and ``last`` are the lowest and highest key of the texts that hold the n-gram.
-    """
-    names = [f"w{i}" for i in range(ORDER)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, text, place in _blocks(batches):
-            at = np.flatnonzero(place >= ORDER - 1)
-            at = at[np.argsort(_keys(words)[-1][at], kind="stable")]
-            starts = _runs(_keys(words)[-1][at])
-            columns = [words[at[starts] - i] for i in range(ORDER)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (*columns, np.diff(np.append(starts, len(at))),
-                                       np.minimum.reduceat(text[at], starts), np.maximum.reduceat(text[at], starts))],
-                names=[*names, "n", "first", "last"])
-
-    schema = ", ".join(f"{c} bigint" for c in (*names, "n", "first", "last"))
-    return hashed_words(texts).mapInArrow(run, schema).groupBy(*names).agg(
-        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+def _shorter(run: str, order: int, drop_last: bool) -> Column:
+    """A run of ``order`` characters without its last or its first one."""
+    bits = F.col(run).bitwiseAND(F.lit((1 << BITS * order) - 1))
+    bits = F.shiftright(bits, BITS) if drop_last else bits.bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
+    return bits.bitwiseOR(F.lit((order - 1) << BITS * ORDER))
 
 
 def _discount(n: Column, by_count: dict[int, int]) -> Column:
@@ -121,116 +102,167 @@ def _discount(n: Column, by_count: dict[int, int]) -> Column:
 
 
 @dataclass
-class WordModel:
-    """``weights``: ``gram``, ``weight``, and whether ``alone`` one trusted text holds it."""
-
-    weights: DataFrame
-    unknown: float  # logarithm of the probability of a word that no trusted text holds
-
-
-def fit_word_model(trusted: DataFrame) -> WordModel:
-    """Count the n-grams of all ``trusted`` texts and turn the counts into weights."""
-    seen = [F.min("first").alias("first"), F.max("last").alias("last")]
-    levels = [stored(count_ngrams(trusted), "ngrams")]
-    for order in range(ORDER - 1, 0, -1):  # shorter ones count the distinct words before them
-        levels.append(stored(levels[-1].groupBy(*[f"w{i}" for i in range(order)]).agg(
-            F.count("*").alias("n"), *seen), "ngrams"))
-    parts, shorter, unknown = [], None, 0.0
+class Shard:
+    """Part of the model: runs sorted by a hash, so that each is found within a few steps."""
+
+    symbols: np.ndarray  # whether this shard scores what follows a character
+    runs: np.ndarray
+    first: np.ndarray  # where the runs of each hash start
+    chance: np.ndarray  # logarithm of the last character's chance after the others; NaN if unseen
+    spare: np.ndarray  # logarithm of what is left for characters unseen after the run
+    unknown: float
+
+    @staticmethod
+    def hashed(runs: np.ndarray, bits: int) -> np.ndarray:
+        return (runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def find(self, runs: np.ndarray) -> np.ndarray:
+        """The place of each run in this shard, -1 for unknown ones."""
+        hashed = self.hashed(runs, (len(self.first) - 1).bit_length() - 1)
+        at, end = self.first[hashed], self.first[hashed + 1]
+        found, left = np.full(len(runs), -1), np.flatnonzero(at < end)
+        while len(left):
+            hit = self.runs[at[left]] == runs[left]
+            found[left[hit]] = at[left[hit]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return found
+
+    def score(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Sum of the logarithms of this shard's characters, for each text."""
+        places = _places(codes, starts)
+        places = places[self.symbols[codes[places - 1]]]
+        runs, total, left = _runs(codes), np.zeros(len(codes)), places
+        for order in range(ORDER, 0, -1):
+            at = self.find(runs[order - 1][left])
+            chance = np.where(at >= 0, self.chance[at], np.nan) if len(self.runs) else np.full(len(left), np.nan)
+            seen = ~np.isnan(chance)
+            total[left[seen]] += chance[seen]
+            left = left[~seen]
+            if order > 1 and len(self.runs):
+                at = self.find(runs[order - 2][left - 1])
+                total[left] += np.where(at >= 0, self.spare[at], 0)
+        total[left] += self.unknown
+        return np.add.reduceat(total, starts[:-1])
+
+
+def fit_language_model(trusted: DataFrame) -> list[Shard]:
+    """Count the runs of all ``trusted`` texts and turn the counts into chances."""
+    levels = [stored(count_runs(trusted), "runs")]
+    for order in range(ORDER, 1, -1):  # shorter ones count the distinct characters before them
+        levels.append(stored(levels[-1].groupBy(_shorter("run", order, False).alias("run")).agg(
+            F.count("*").alias("n")), "runs"))
+    parts, below, unknown = [], None, 0.0
     for order, level in enumerate(reversed(levels), start=1):
-        words = [f"w{i}" for i in range(order)]
         by_count = dict(level.where("n <= 4").groupBy("n").count().collect())
         cut = level.withColumn("off", _discount(F.col("n"), by_count))
         totals = [F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("spare")]
         if order == 1:
             total, spare, known = cut.agg(*totals, F.count("*")).first()
-            rest = spare / (known + 1) if known else 1.0  # each known word and the unknown one
-            unknown = float(np.log(rest))
-            chances = cut.withColumn("p", (F.col("n") - F.col("off")) / F.lit(total or 1) + F.lit(rest)) \
-                .withColumn("weight", F.log("p"))
+            rest = spare / (known + 1) if known else 1.0  # each known character and the unknown one
+            unknown = math.log(rest)
+            chances = cut.withColumn("p", (F.col("n") - F.col("off")) / F.lit(total or 1) + F.lit(rest))
         else:
-            contexts = cut.groupBy(*words[1:]).agg(*totals, *seen)
-            parts.append(contexts.select(_key(words[1:]).alias("gram"), F.log("spare").alias("weight"), "first", "last"))
-            fallback = F.col("spare") * F.col("shorter")
-            chances = cut.join(contexts.drop("first", "last"), words[1:]).join(shorter, words[:-1]) \
-                .withColumn("p", (F.col("n") - F.col("off")) / F.col("total") + fallback) \
-                .withColumn("weight", F.log(F.col("p") / fallback))
-        if order < ORDER:
-            chances = stored(chances.select(*words, "p", "weight", "first", "last"), "chances")
-            shorter = chances.select(*words, F.col("p").alias("shorter"))
-        parts.append(chances.select(_key(words).alias("gram"), "weight", "first", "last"))
-    weights = reduce(DataFrame.unionAll, parts).groupBy("gram").agg(
-        F.sum("weight").alias("weight"), (F.min("first") == F.max("last")).alias("alone"))
-    return WordModel(stored(weights, "weights"), unknown)
-
-
-def text_ngrams(texts: DataFrame) -> DataFrame:
-    """``gram``, whether it is a ``word``, and the keys of the ``texts`` that hold it, once per occurrence.
-
-    N-grams are gathered over many texts first, so a common one takes few rows. Each text that
-    says n-grams of the highest order again has a row of its own, with the number of ``repeats``.
+            cut = cut.withColumns({"context": _shorter("run", order, True), "end": _shorter("run", order, False)})
+            contexts = stored(cut.groupBy("context").agg(*totals), "contexts")
+            chances = cut.join(contexts, "context").join(below, "end").withColumn(
+                "p", (F.col("n") - F.col("off")) / F.col("total") + F.col("spare") * F.col("below"))
+            none = F.lit(None).cast("double")
+            last = F.col("context").bitwiseAND(F.lit((1 << BITS) - 1)).alias("after")
+            parts.append(contexts.select(F.col("context").alias("run"), last, none.alias("chance"), F.log("spare").alias("spare")))
+        chances = stored(chances.select("run", "p"), "chances")
+        below = chances.select(F.col("run").alias("end"), F.col("p").alias("below"))
+        before = F.shiftright("run", BITS).bitwiseAND(F.lit((1 << BITS) - 1)) if order > 1 else F.lit(-1).cast("bigint")
+        parts.append(chances.select("run", before.alias("after"), F.log("p").alias("chance"), F.lit(None).cast("double").alias("spare")))
+    return _shards(stored(reduce(DataFrame.unionAll, parts), "model"), unknown)
+
+
+def _shards(model: DataFrame, unknown: float) -> list[Shard]:
+    """Deal the model by the character before the predicted one; each shard is read on its own."""
+    groups, size = [[]], 0
+    for after, n in sorted(model.where("after >= 0").groupBy("after").count().collect()):
+        if size and size + n > SHARD_RUNS:
+            groups, size = [*groups, []], 0
+        groups[-1].append(after)
+        size += n
+    shards, dealt = [], {a for group in groups for a in group}
+    for number, group in enumerate(groups):
+        members = [*group, *(a for a in range(1 << BITS) if a not in dealt and number == 0)]
+        found = model.where(F.col("after").isin([-1, *group])).groupBy("run").agg(
+            F.max("chance").alias("chance"), F.max("spare").alias("spare")).toArrow()
+        runs = found.column("run").to_numpy().astype(np.int64)
+        bits = max(len(runs), 2).bit_length()
+        hashed = Shard.hashed(runs, bits)
+        order = np.argsort(hashed, kind="stable")
+        chance, spare = (found.column(c).to_numpy().astype(np.float32)[order] for c in ("chance", "spare"))
+        symbols = np.zeros(1 << BITS, dtype=bool)
+        symbols[members] = True
+        shards.append(Shard(symbols, runs[order], np.searchsorted(hashed[order], np.arange((1 << bits) + 1)),
+                            chance, np.nan_to_num(spare), unknown))
+    return shards
+
+
+def repeated_share(text: str) -> float:
+    """The share of a text's runs of three words that it has said before."""
+    words = text.split()
+    runs = max(len(words) - 2, 0)
+    return 1 - len(set(zip(words, words[1:], words[2:], strict=False))) / runs if runs else 0.0
+
+
+def with_perplexity(docs: DataFrame, model: list[Shard]) -> DataFrame:
+    """Add ``perplexity``, the inverse mean chance per character, and the ``repeated`` share; NULL without text.
+
+    Columns of these names are replaced. Texts stay in their rows; each shard adds its part.
     """
-    names = ["gram", "word", "texts", "repeats"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, text, place in _blocks(batches):
-            for order, keys in enumerate(_keys(words), start=1):
-                # Shorter n-grams also serve as what stands before a text's first word.
-                at = np.flatnonzero(place >= ORDER - (1 if order == ORDER else 2))
-                at = at[np.argsort(keys[at], kind="stable")]
-                starts = _runs(keys[at])
-                grams = keys[at[starts]]
-                holders = pa.ListArray.from_arrays(pa.array(np.append(starts, len(at)), pa.int32()), pa.array(text[at]))
-                whole = pa.RecordBatch.from_arrays(
-                    [pa.array(grams), pa.array((grams != START) & (order == 1)), holders,
-                     pa.array(np.zeros(len(grams), dtype=np.int64))], names=names)
-                for start in range(0, len(grams), 50_000):
-                    yield whole.slice(start, 50_000)
-            same = (keys[at[1:]] == keys[at[:-1]]) & (text[at[1:]] == text[at[:-1]])
-            again, repeats = np.unique(text[at[1:]][same], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(again), pa.array(np.zeros(len(again), dtype=bool)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(again) + 1), pa.int32()), pa.array(again)),
-                 pa.array(repeats.astype(np.int64))], names=names)
-
-    return hashed_words(texts).mapInArrow(run, "gram bigint, word boolean, texts array<bigint>, repeats bigint")
-
-
-def with_perplexity(docs: DataFrame, model: WordModel, unseen: bool = False) -> DataFrame:
-    """Add ``perplexity``, the inverse mean probability per word, and the ``repeated`` share; NULL without text.
-
-    With ``unseen``, trusted texts are scored as if the model had not seen them: n-grams
-    that no other trusted text holds count as new.
-    """
-    weights = model.weights.where("not alone") if unseen else model.weights
-    weight = F.coalesce("weight", F.when(F.col("word"), model.unknown).otherwise(0.0))
-    # Copies of a text share its key and add to both sums alike.
-    scores = stored(
-        text_ngrams(docs.select("text")).join(weights.select("gram", "weight"), "gram", "left")
-        .select(weight.alias("weight"), F.col("word").cast("int").alias("word"), "repeats", F.explode("texts").alias("_text"))
-        .groupBy("_text").agg(F.round(F.exp(-F.sum("weight") / F.sum("word")), 6).alias("perplexity"),
-                              (F.sum("repeats") / F.sum("word")).alias("repeated")), "perplexity")
-    small = scores.count() <= BROADCAST_IDS
-    return docs.withColumn("_text", F.when(F.col("text") != "", F.xxhash64("text"))).join(
-        F.broadcast(scores) if small else scores, "_text", "left").drop("_text")
+    docs = docs.drop("perplexity", "repeated").withColumns({
+        "perplexity": F.lit(0.0), "repeated": F.lit(None).cast("double")})
+    names, schema = docs.columns, docs.schema
+    for number, shard in enumerate(model):
+        def run(batches: Iterator[pa.RecordBatch], shard: Shard = shard, first: bool = number == 0) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column("text").to_pylist()
+                filled = [i for i, t in enumerate(texts) if t]
+                sums = np.array(batch.column("perplexity").to_numpy(zero_copy_only=False))
+                scores = [shard.score(*block) for block in _blocks(texts[i] for i in filled)]
+                sums[filled] += np.concatenate(scores) if scores else 0
+                columns = {n: batch.column(n) for n in names} | {"perplexity": pa.array(sums)}
+                if first:
+                    columns["repeated"] = pa.array([repeated_share(t) if t else None for t in texts], pa.float64())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
+
+        docs = docs.mapInArrow(run, schema)
+    mean = -F.col("perplexity") / (F.char_length("text") + 1)
+    return docs.withColumn("perplexity", F.when(F.col("text") != "", F.round(F.exp(mean), 6)))
 
 
 @dataclass
 class QualityModel:
-    words: WordModel
+    characters: list[Shard]
     #: Perplexity and repeated share, by language; None for languages without trusted text.
     limits: dict[str | None, tuple[float, float]]
 
 
 def fit_quality_model(trusted: DataFrame, share: float = TRUSTED_SHARE) -> QualityModel:
-    """Fit on trusted texts (``text``, ``lang``), and set the limits that ``share`` of them keep."""
-    words = fit_word_model(trusted)
-    scored = stored(with_perplexity(trusted.select("text", "lang"), words, unseen=True)
-                    .select("lang", "perplexity", "repeated"), "perplexity")
-    limit = F.when(F.count("perplexity") > 0, F.array(*[
-        F.percentile_approx(c, share, 10_000) for c in ("perplexity", "repeated")]))
+    """Fit on trusted texts (``text``, ``lang``), and set the limits that ``share`` of the held-out ones keep.
+
+    Few texts seldom hold one as unusual as that, so a limit is at least where a normal
+    distribution with their median and ninth decile would have it.
+    """
+    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0  # copies of a text are on the same side
+    texts = trusted.where("text <> ''").select("text", "lang")
+    characters = fit_language_model(texts.where(~held_out))
+    scored = stored(with_perplexity(texts.where(held_out), characters).select("lang", "perplexity", "repeated"), "perplexity")
+    tail = NormalDist().inv_cdf(share) / NormalDist().inv_cdf(0.9)
+
+    def upper(value: Column) -> Column:
+        middle, decile, found = (F.percentile_approx(value, q, 10_000) for q in (0.5, 0.9, share))
+        return F.greatest(found, middle + (decile - middle) * tail)
+
+    limit = F.when(F.count("perplexity") > 0, F.array(F.exp(upper(F.log("perplexity"))), upper(F.col("repeated"))))
     limits = {r[0]: r[1] for r in scored.where("lang IS NOT NULL").groupBy("lang").agg(limit).collect()}
     limits[None] = scored.agg(limit).first()[0]
-    return QualityModel(words, {k: tuple(v) for k, v in limits.items() if v is not None})
+    return QualityModel(characters, {k: tuple(v) for k, v in limits.items() if v is not None})
 
 
 def judged(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -245,7 +277,7 @@ def judged(docs: DataFrame, model: QualityModel) -> DataFrame:
             if own else rest
 
     within = (F.col("perplexity") <= F.col("perplexity_limit")) & (F.col("repeated") <= F.col("repeated_limit"))
-    return with_perplexity(docs, model.words).withColumns(
+    return with_perplexity(docs, model.characters).withColumns(
         {"perplexity_limit": limit(0), "repeated_limit": limit(1)}).withColumn(
         "accepted", F.col("perplexity").isNotNull() & F.coalesce(within, F.lit(True)))
 

@@ -16,3 +16,15 @@ def test_every_stage_keeps_clean_documents(spark, sf_small):
 def test_pipeline_runs_on_odd_rows(spark, odd_dir):
     packed = corpus_pipeline.run(spark, odd_dir)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
+def test_pipeline_takes_columns_of_any_name_and_no_rows(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    names = ["spans", "lang_pred", "accepted", "perplexity", "component_id", "_text"]
+    named = docs.withColumns({n: F.lit(f"own {n}") for n in names})
+    for rows in (named, named.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            rows = stage(spark, rows, odd_dir).cache()
+            assert rows.columns == named.columns, name
+            assert rows.where(F.col("spans") != "own spans").count() == 0
+        assert corpus_pipeline.STAGES[-1][1](spark, rows, odd_dir).count() >= rows.count()

@@ -225,17 +225,13 @@ def test_shards_are_even_whole_and_gapless(spark, odd_docs, no_docs):
     assert sharding.shard_documents(no_docs).count() == 0
 
 
-def quality_words(text):
-    return re.findall(r"[\u4e00-\u9fff]|[^\W\u4e00-\u9fff]+|[^\w\s]", text)
-
-
-def plain_kneser_ney(texts):
-    """The probability of a trigram's last word, and all words; other words are unknown."""
-    lines = [["", "", *quality_words(t), "END"] for t in texts]
-    levels = [collections.Counter(tuple(x[i:i + 3]) for x in lines for i in range(len(x) - 2))]
-    for _ in range(2):
+def plain_kneser_ney(texts, order):
+    """The probability of a run's last character, and all characters; other characters are unknown."""
+    lines = [[""] * (order - 1) + [*t, "END"] for t in texts]
+    levels = [collections.Counter(tuple(x[i:i + order]) for x in lines for i in range(len(x) - order + 1))]
+    for _ in range(order - 1):
         levels.append(collections.Counter(g[1:] for g in levels[-1]))
-    vocabulary = {g[0] for g in levels[2]}
+    vocabulary = {g[0] for g in levels[-1]}
 
     def off(level, n):
         n1, n2, n3, n4 = (sum(c == k for c in level.values()) for k in (1, 2, 3, 4))
@@ -246,7 +242,7 @@ def plain_kneser_ney(texts):
     def chance(gram):
         if not gram:
             return 1 / (len(vocabulary) + 1)
-        level = levels[3 - len(gram)]
+        level = levels[order - len(gram)]
         same = {g: n for g, n in level.items() if g[:-1] == gram[:-1]}
         if not same:
             return chance(gram[1:])
@@ -270,23 +266,32 @@ def test_quality_sees_word_order_repetition_and_any_script(spark):
     assert all(verdicts[t] for t in good[:50]) and not any(verdicts[t] for t in bad)
 
 
-def test_quality_model_is_a_distribution_and_refuses_noise(spark, sf_small, odd_docs, no_docs):
+def test_quality_model_is_a_distribution_and_equals_a_plain_one(spark, monkeypatch):
+    taught = ["a b c a b d", "a b c", "b c a, b c a", "d a b e", "Grüße c a b", "東京 a b c"]
+    order = quality.ORDER
+    chance, vocabulary = plain_kneser_ney(taught, order)
+    for before in ("", "a", "a b", "b c a", "zz"):
+        context = ([""] * order + [*before])[-(order - 1):]
+        assert math.isclose(sum(chance((*context, c)) for c in (*vocabulary, None)), 1)
+    texts = [*taught, "c b a", "zz a b c", "zz zz", " "]
+    docs = spark.createDataFrame([(t, "old", 7) for t in texts], "text string, perplexity string, weight int")
+    for runs_at_once in (quality.SHARD_RUNS, 40):
+        monkeypatch.setattr(quality, "SHARD_RUNS", runs_at_once)
+        shards = quality.fit_language_model(spark.createDataFrame([(t,) for t in taught], "text string"))
+        assert (len(shards) == 1) == (runs_at_once > 40)
+        for r in quality.with_perplexity(docs, shards).collect():
+            line = [""] * (order - 1) + [*r["text"], "END"]
+            logs = [math.log(chance(tuple(line[i - order + 1:i + 1]))) for i in range(order - 1, len(line))]
+            assert math.isclose(r["perplexity"], math.exp(-sum(logs) / len(logs)), rel_tol=1e-5), r["text"]
+
+
+def test_quality_refuses_noise_and_keeps_good_texts(spark, sf_small, odd_docs, no_docs):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     labels = spark.read.parquet(f"{sf_small}/labels.parquet")
     model = quality.fit_quality_model(quality.trusted_texts(docs, labels))
-    taught = ["a b c a b d", "a b c", "b c a, b c a", "d a b e", "Grüße c a b", "東京 a b c"]
-    chance, vocabulary = plain_kneser_ney(taught)
-    for before in (("", ""), ("", "a"), ("a", "b"), ("b", "c"), ("e", "zz")):
-        assert math.isclose(sum(chance((*before, w)) for w in (*vocabulary, None)), 1)
-    small = quality.fit_word_model(spark.createDataFrame([(t,) for t in taught], "text string"))
-    texts = [*taught, "c b a", "zz a b c", "zz zz", " "]
-    for r in quality.with_perplexity(spark.createDataFrame([(t,) for t in texts], "text string"), small).collect():
-        words = ["", "", *quality_words(r["text"]), "END"]
-        logs = [math.log(chance(tuple(words[i - 2:i + 1]))) for i in range(2, len(words))]
-        assert math.isclose(r["perplexity"], math.exp(-sum(logs) / len(logs)), rel_tol=1e-5), r["text"]
     seen = quality.judged(docs, model).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("accepted").cast("int")))
     share = dict(seen.collect())
-    assert share[1] > 0.98 and share[0] < 0.4
+    assert share[1] > 0.98 and share[0] < 0.1
     assert quality.judged(odd_docs, model).where("accepted AND text IS NULL").count() == 0
     untaught = quality.fit_quality_model(no_docs)
     assert quality.judged(odd_docs, untaught).where("accepted").count() == 10
