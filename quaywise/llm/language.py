@@ -9,7 +9,6 @@ landmarks and the regressions fold into one matrix; scoring a batch is one produ
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ RIDGE = 1e-3
 SHARPNESS = 4.0
 BATCH = 128
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 SPREAD = np.uint32(2654435761)
 
 
@@ -59,7 +57,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and confidence (0 to 1) of each text; texts without a letter are unknown."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         for at in range(0, len(known) if self.languages else 0, BATCH):
             rows = known[at:at + BATCH]
             found = presence_matrix([texts[i] for i in rows])

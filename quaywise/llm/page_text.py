@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -31,11 +32,14 @@ REGIONS = frozenset("article main section div td body html".split())
 DROPPED = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object
     script search select style svg template textarea title""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role attributes that mark parts outside the article.
-SERVICE_WORDS = frozenset("""ad ads advert advertisement advertising adsense banner breadcrumb breadcrumbs comment
-    comments complementary contentinfo cookie cookies consent disqus footer gdpr menu modal navbar navigation nav
-    newsletter notice notices pagination popup promo promoted promotion recommended related replies reply
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words in class, id or role attributes that mark parts outside the article, however long they are.
+OTHER_TEXT = frozenset("""ad ads advert advertisement advertising adsense breadcrumb breadcrumbs comment comments
+    complementary contentinfo cookie cookies consent disqus footer gdpr menu navbar navigation nav newsletter
+    pagination promo promoted promotion recommended related replies reply sponsor sponsored subscribe""".split())
+#: Words that do so too, but also name frames around a whole page.
+PAGE_PARTS = frozenset("banner modal notice notices popup search share sharing sidebar signup social toolbar widget".split())
+#: Before such a word these say what a part has beside it, as in ``has-sidebar``.
+BESIDE = frozenset("has have with no without hide show".split())
 #: A ``<p>`` ends at the start of these, as browsers read it.
 ENDS_PARAGRAPH = BLOCKS - {"body", "html", "td", "th", "tr", "tbody", "thead", "tfoot", "caption", "option",
                            "optgroup", "legend"}
@@ -48,22 +52,32 @@ WORD = re.compile(r"[a-z]+")
 
 @dataclass
 class Line:
-    """One block of text: where it stands, and how many tags it took."""
+    """One block of text: the region it stands in, and how many tags it took."""
 
-    regions: tuple[int, ...]
-    parts: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)  # with the service parts around them
+    region: int
+    parts: list[tuple[str, int]] = field(default_factory=list)  # with the service part around them
     tags: int = 0
 
-    def text(self, kept: set[int]) -> str:
-        return SPACE.sub(" ", "".join(p for p, services in self.parts if kept.issuperset(services))).strip()
+    def text(self, kept: list[bool]) -> str:
+        return SPACE.sub(" ", "".join(p for p, service in self.parts if kept[service])).strip()
 
 
 @dataclass
 class Element:
     tag: str
     dropped: bool
-    regions: tuple[int, ...]
-    services: tuple[int, ...] = ()
+    region: int = 0
+    service: int = 0
+
+
+@dataclass
+class Part:
+    """A region or service part, by the number of the one around it (always a smaller one)."""
+
+    around: int
+    article: bool = False  # for regions: in an article or main element
+    innermost: bool = False  # for regions: is itself such an element
+    never: bool = False  # for service parts: certainly not the article
 
 
 class LineReader(HTMLParser):
@@ -71,32 +85,39 @@ class LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, ())]
-        self.lines: list[Line] = [Line(())]
-        self.kinds: dict[int, str] = {}
-        self.services = 0
+        self.open = [Element("", False)]
+        self.open_tags: Counter[str] = Counter()
+        self.lines: list[Line] = [Line(0)]
+        self.regions = [Part(0)]
+        self.services = [Part(0)]
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Read ``<![...>`` as a comment, as browsers do."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
 
     def break_line(self) -> None:
-        top = self.open[-1].regions
+        top = self.open[-1].region
         if self.lines[-1].parts:
             self.lines.append(Line(top))
         else:
-            self.lines[-1].regions = top
+            self.lines[-1].region = top
 
     def close_to(self, depth: int) -> None:
-        block = any(e.tag in BLOCKS for e in self.open[depth:])
+        closed = [e.tag for e in self.open[depth:]]
         del self.open[depth:]
-        if block:
+        self.open_tags.subtract(closed)
+        if not BLOCKS.isdisjoint(closed):
             self.break_line()
 
     def close_last(self, tags: set[str] | frozenset[str], scope: frozenset[str]) -> None:
         """Close the innermost open element among ``tags`` unless a ``scope`` element is nearer."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
                 return self.close_to(depth)
             if self.open[depth].tag in scope:
-                return None
-        return None
+                return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS_PARAGRAPH:
@@ -111,19 +132,20 @@ class LineReader(HTMLParser):
             if tag == "hr":
                 self.break_line()
             elif tag == "br" and not parent.dropped:
-                self.lines[-1].parts.append((" ", parent.services))
+                self.lines[-1].parts.append((" ", parent.service))
             return
-        dropped = parent.dropped or tag in DROPPED or self.outside_article(tag, attrs)
-        services = parent.services
-        if not dropped and self.named_as_service(tag, attrs):
-            self.services += 1
-            services = (*services, self.services)
-        regions = parent.regions
+        element = Element(tag, parent.dropped or tag in DROPPED or self.outside_article(tag, attrs),
+                          parent.region, parent.service)
+        words = set() if element.dropped else self.service_words(tag, attrs)
+        if words:
+            self.services.append(Part(parent.service, never=not OTHER_TEXT.isdisjoint(words)))
+            element.service = len(self.services) - 1
         if tag in REGIONS:
-            number = len(self.kinds) + 1
-            self.kinds[number] = tag
-            regions = (*regions, number)
-        self.open.append(Element(tag, dropped, regions, services))
+            whole = tag in ("article", "main")
+            self.regions.append(Part(parent.region, whole or self.regions[parent.region].article, whole))
+            element.region = len(self.regions) - 1
+        self.open.append(element)
+        self.open_tags[tag] += 1
         if tag in BLOCKS:
             self.break_line()
 
@@ -131,18 +153,18 @@ class LineReader(HTMLParser):
         if tag in ("body", "html", "article", "main"):
             return False
         if tag == "header":  # an article may have a header of its own
-            return not any(self.kinds[r] in ("article", "main") for r in self.open[-1].regions)
+            return not self.regions[self.open[-1].region].article
         return any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
 
-    def named_as_service(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("body", "html", "article", "main", "header"):
-            return False
-        for name, value in attrs:
+    def service_words(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """What a part's names say about it, if that is outside the article."""
+        found = set()
+        for name, value in attrs if tag not in ("body", "html", "main", "header") else ():
             if name in ("class", "id", "role") and value:
-                spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()
-                if not SERVICE_WORDS.isdisjoint(WORD.findall(spaced)):
-                    return True
-        return False
+                for one in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower().split():
+                    words = WORD.findall(one)
+                    found.update(w for before, w in zip(["", *words], words, strict=False) if before not in BESIDE)
+        return found & (OTHER_TEXT if tag == "article" else OTHER_TEXT | PAGE_PARTS)
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
@@ -151,7 +173,21 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].dropped:
-            self.lines[-1].parts.append((data, self.open[-1].services))
+            self.lines[-1].parts.append((data, self.open[-1].service))
+
+
+def with_inner(parts: list[Part], chosen: list[bool]) -> list[bool]:
+    """Which parts are chosen or lie in a chosen one."""
+    for number, part in enumerate(parts[1:], start=1):
+        chosen[number] = chosen[number] or chosen[part.around]
+    return chosen
+
+
+def sums_with_inner(parts: list[Part], sizes: list[int]) -> list[int]:
+    """Each part's size with all parts in it."""
+    for number in range(len(parts) - 1, 0, -1):
+        sizes[parts[number].around] += sizes[number]
+    return sizes
 
 
 def smoothed(values: list[float], deviation: float = SMOOTHING) -> list[float]:
@@ -184,21 +220,21 @@ def scored(lines: list[tuple[Line, str]]) -> tuple[list[float], float]:
     return scores, threshold(scores)
 
 
-def service_parts_to_keep(reader: LineReader) -> set[int]:
-    """Parts named like service parts that hold most of the page's content, such as a wrapper ``has-sidebar``."""
-    every = set(range(1, reader.services + 1))
-    lines = [(line, text) for line in reader.lines if (text := line.text(every))] if every else []
-    if not lines:
-        return set()
-    scores, limit = scored(lines)
-    held, total = dict.fromkeys(every, 0), 0
-    for (line, _), score in zip(lines, scores, strict=True):
-        for part, services in line.parts if score >= limit else ():
-            size = len(part.strip())
-            total += size
-            for service in services:
-                held[service] += size
-    return {service for service, size in held.items() if 2 * size > total}
+def kept_services(reader: LineReader) -> list[bool]:
+    """Which service parts to read: only frames that hold most of what could be the article."""
+    services = reader.services
+    never = with_inner(services, [part.never for part in services])
+    possible = [not n for n in never]
+    lines = [(line, text) for line in reader.lines if (text := line.text(possible))] if len(services) > 1 else []
+    sizes = [0] * len(services)
+    if lines:
+        scores, limit = scored(lines)
+        for (line, _), score in zip(lines, scores, strict=True):
+            for part, service in line.parts if score >= limit else ():
+                sizes[service] += len(part.strip()) * possible[service]
+    sizes = sums_with_inner(services, sizes)
+    left_out = [number > 0 and (never[number] or 2 * size <= sizes[0]) for number, size in enumerate(sizes)]
+    return [not out for out in with_inner(services, left_out)]
 
 
 def main_text(html: str | None) -> str:
@@ -206,24 +242,22 @@ def main_text(html: str | None) -> str:
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
-    kept = service_parts_to_keep(reader)
+    kept, regions = kept_services(reader), reader.regions
     lines = [(line, text) for line in reader.lines if (text := line.text(kept))]
     if not lines:
         return ""
     scores, limit = scored(lines)
-    content: dict[int, int] = {}
-    total = in_articles = 0
+    content = [0] * len(regions)
     for (line, text), score in zip(lines, scores, strict=True):
-        if score >= limit:
-            total += len(text)
-            in_articles += len(text) * any(reader.kinds[r] in ("article", "main") for r in line.regions)
-            for region in line.regions:
-                content[region] = content.get(region, 0) + len(text)
-    chosen = {r for r in content if reader.kinds[r] in ("article", "main")}
-    if 2 * in_articles <= total:  # the innermost part that still holds nearly all content
-        wide = [r for r, n in content.items() if n >= 0.9 * total]
-        chosen = {max(wide)} if wide else set()
-    return "\n\n".join(text for line, text in lines if not chosen or not chosen.isdisjoint(line.regions))
+        content[line.region] += len(text) * (score >= limit)
+    in_articles = sum(size for size, region in zip(content, regions, strict=True) if region.article)
+    content = sums_with_inner(regions, content)
+    chosen = [region.innermost and size > 0 for size, region in zip(content, regions, strict=True)]
+    if 2 * in_articles <= content[0]:  # the innermost part that still holds nearly all content
+        widest = max(number for number, size in enumerate(content) if size >= 0.9 * content[0])
+        chosen = [number == widest for number in range(len(regions))]
+    chosen = with_inner(regions, chosen)
+    return "\n\n".join(text for line, text in lines if chosen[line.region])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

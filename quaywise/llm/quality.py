@@ -1,6 +1,6 @@
 """Judge texts by how surprising they are to a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over runs of up to six characters,
+The model is an interpolated modified Kneser-Ney model over runs of up to five characters,
 counted over all trusted texts, so it knows spelling, endings and which words follow each
 other. Counts, contexts and shorter runs are joined by key, whatever their number. A text
 is scored where it lies: the model, which grows far more slowly than the texts it was
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quaywise.llm.common import rows_with_ids, stored
 from quaywise.sources.tables import parquet_table
 
-ORDER = 6
+ORDER = 5
 BITS = 10  # a run of characters is one number of ORDER times BITS bits, with its length on top
 SYMBOLS = 1021  # characters beyond share numbers with earlier ones; texts seldom mix scripts
 END, START = 1021, 1022
@@ -188,14 +188,14 @@ def _shards(model: DataFrame, unknown: float) -> list[Shard]:
         size += n
     shards, dealt = [], {a for group in groups for a in group}
     for number, group in enumerate(groups):
-        members = [*group, *(a for a in range(1 << BITS) if a not in dealt and number == 0)]
+        members = group if number else [*group, *set(range(1 << BITS)).difference(dealt)]
         found = model.where(F.col("after").isin([-1, *group])).groupBy("run").agg(
-            F.max("chance").alias("chance"), F.max("spare").alias("spare")).toArrow()
-        runs = found.column("run").to_numpy().astype(np.int64)
+            *[F.max(c).cast("float").alias(c) for c in ("chance", "spare")]).toArrow()
+        runs = found.column("run").to_numpy()
         bits = max(len(runs), 2).bit_length()
         hashed = Shard.hashed(runs, bits)
         order = np.argsort(hashed, kind="stable")
-        chance, spare = (found.column(c).to_numpy().astype(np.float32)[order] for c in ("chance", "spare"))
+        chance, spare = (found.column(c).to_numpy()[order] for c in ("chance", "spare"))
         symbols = np.zeros(1 << BITS, dtype=bool)
         symbols[members] = True
         shards.append(Shard(symbols, runs[order], np.searchsorted(hashed[order], np.arange((1 << bits) + 1)),
