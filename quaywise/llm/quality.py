@@ -32,7 +32,7 @@ SYMBOLS = 1021  # characters beyond share numbers with earlier ones; texts seldo
 END, START = 1021, 1022
 TRUSTED_SHARE = 0.999
 HELD_OUT = 4  # one trusted text in so many sets the limits instead of teaching the model
-BLOCK_CHARACTERS = 1_000_000
+BLOCK_CHARACTERS = 250_000
 SHARD_RUNS = 4_000_000  # 64 MB
 
 
