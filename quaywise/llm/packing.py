@@ -3,14 +3,15 @@
 Only lengths matter for packing, so the driver sees a histogram of them (at most one
 number per possible length). Fillings of a sequence are found as a linear programme
 over that histogram: multiplicative weights price the lengths, a knapsack dynamic
-programme finds the best filling at those prices, and fillings are rounded down to
-whole sequences. What rounding leaves is packed best fit, longest first. The result is
+programme finds the best fillings at those prices, and their shares are rounded to whole
+sequences. What rounding leaves is packed best fit, longest first. The result is
 a short table that says which positions the n-th text of a length takes; every text
 looks its own place up, so no task ever holds all of them.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -28,10 +29,13 @@ from quaywise.sources.tables import parquet_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-ROUNDS = 60
-TEXTS_AT_ONCE = 512
+ROUNDS = 30
+TEXTS_AT_ONCE = 2048
 WEIGHT_STEP = 0.5
-LONG_FIRST = 1.1  # long pieces are hard to place, so they are worth more per token
+LONG_FIRST = 1.3  # long pieces are hard to place, so they are worth more per token
+NOISE = 0.01
+COVERED = 0.02  # a length with a smaller share left counts as covered
+SHORT, KEPT_SHORT = 8, 0.5  # half of the pieces below an eighth of a sequence is kept to fill what rounding leaves
 TOKENIZER = "word_bpe_49k.json"
 
 Filling = tuple[tuple[int, int], ...]  # (length, how often) in order of position
@@ -68,48 +72,65 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
     return docs.select("doc_id", "text").mapInPandas(run, schema + (", ids array<int>" if keep_ids else ""))
 
 
-def best_filling(values: np.ndarray, lengths: np.ndarray, capacity: int) -> list[int]:
-    """Knapsack: the lengths, each taken once at most, of greatest total value that fill it exactly."""
-    best = np.full(capacity + 1, -np.inf)
-    best[0] = 0.0
-    taken = np.zeros((len(lengths), capacity + 1), dtype=bool)
-    for i, (length, value) in enumerate(zip(lengths, values, strict=True)):
-        with_it = best[:capacity + 1 - length] + value
-        better = with_it > best[length:]
-        taken[i, length:] = better
-        best[length:] = np.where(better, with_it, best[length:])
-    room, chosen = capacity, []
-    for i in range(len(lengths) - 1, -1, -1):
-        if taken[i, room]:
-            chosen.append(int(lengths[i]))
-            room -= int(lengths[i])
-    return chosen
+def priced_pieces(values: np.ndarray, lengths: np.ndarray, capacity: int, noise: np.ndarray) -> tuple:
+    """Knapsack for every room up to ``capacity``: the greatest total value, and a piece to take first.
+
+    ``noise`` decides between pieces of nearly equal worth, so that the rooms do not all
+    ask for the same few lengths.
+    """
+    best = np.zeros(capacity + 1)
+    take = np.zeros(capacity + 1, dtype=np.int64)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()
+    for room in range(1, capacity + 1):
+        best[room] = best[room - 1]
+        if n := fitting[room]:
+            total = best[room - lengths[:n]] + values[:n]
+            i = int((total + noise[room:room + n]).argmax())
+            if total[i] >= best[room]:
+                best[room], take[room] = total[i], lengths[i]
+    return best, take
 
 
 def programmed_fillings(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[Filling, int]]:
-    """Whole-number part of an approximate solution of the configuration programme.
+    """Whole-number solution of the configuration programme for most of the histogram.
 
-    Each round prices a length by its size, less the more of it is already covered,
-    and uses the best filling for half of what its scarcest length still allows.
-    Fillings leave no gap, so they cannot waste a token.
+    Each round prices a length by its size, less the more of it is already covered. One
+    knapsack run at these prices gives the best filling around every length still open, and
+    each is used as often as its scarcest length allows. Only fillings without a gap count,
+    so no token of room is wasted. The fractions are then rounded, the most used filling first.
     """
-    left = counts.astype(np.int64).copy()
-    fillings: dict[Filling, int] = {}
+    need = counts.astype(float)
+    need[:capacity // SHORT] *= 1 - KEPT_SHORT
+    need[capacity] = 0
+    left, random = need.copy(), np.random.default_rng(0)
+    shares: dict[Filling, float] = {}
     for _ in range(rounds):
-        lengths = np.flatnonzero(left > 1)
-        lengths = lengths[lengths < capacity]
+        lengths = np.flatnonzero(left > COVERED * need)
         if not len(lengths):
             break
-        covered = 1 - left[lengths] / counts[lengths]
-        prices = lengths ** LONG_FIRST * np.exp(-WEIGHT_STEP * covered)
-        chosen = best_filling(prices, lengths, capacity)
-        if not chosen:
-            break
-        times = int(left[chosen].min() + 1) // 2
-        left[chosen] -= times
-        filling = tuple((length, 1) for length in sorted(chosen, reverse=True))
-        fillings[filling] = fillings.get(filling, 0) + times
-    return list(fillings.items())
+        values = lengths ** LONG_FIRST * np.exp(-WEIGHT_STEP * (1 - left[lengths] / need[lengths]))
+        _, take = priced_pieces(values, lengths, capacity, NOISE * values.max() * random.random(2 * capacity + 2))
+        first = take.tolist()
+        for length in reversed(lengths.tolist()):
+            pieces, room = {length: 1}, capacity - length
+            while room and (piece := first[room]):
+                pieces[piece] = pieces.get(piece, 0) + 1
+                room -= piece
+            times = 0 if room else min(left[piece] / each for piece, each in pieces.items())
+            if times > COVERED / 2 * need[length]:
+                for piece, each in pieces.items():
+                    left[piece] -= each * times
+                filling = tuple(sorted(pieces.items(), reverse=True))
+                shares[filling] = shares.get(filling, 0) + times
+    unused = counts.astype(np.int64).copy()
+    fillings = []
+    for filling, share in sorted(shares.items(), key=lambda entry: -entry[1]):
+        times = min(math.ceil(share), *(int(unused[piece]) // each for piece, each in filling))
+        if times:
+            fillings.append((filling, times))
+            for piece, each in filling:
+                unused[piece] -= each * times
+    return fillings
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
