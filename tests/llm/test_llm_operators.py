@@ -28,6 +28,7 @@ from quaywise.llm import (
     segmentation,
     sharding,
     simhash,
+    tokens,
     vector_search,
 )
 from quaywise.llm.components import connected_components
@@ -212,6 +213,39 @@ def test_packing_plans_reach_the_bound():
     assert sequence.max() + 1 <= 1.005 * math.ceil(length.sum() / 256)
 
 
+def test_most_sequences_come_from_the_configuration_programme():
+    lengths = np.minimum(np.random.default_rng(2).lognormal(5, 1, 60_000).astype(int) + 1, 1024)
+    counts = np.bincount(lengths, minlength=1025)
+    fillings = packing.programmed_fillings(counts, 1024)
+    used = np.zeros(1025, dtype=int)
+    for filling, times in fillings:
+        assert sum(length * each for length, each in filling) == 1024
+        for length, each in filling:
+            used[length] += each * times
+    assert (used <= counts).all()
+    bound = math.ceil((lengths[lengths < 1024]).sum() / 1024)
+    assert sum(times for _, times in fillings) > bound / 2
+    places = packing.plan_places(counts, 1024)
+    taken = places.find(lengths, np.array(pd.Series(lengths).groupby(lengths).cumcount()))[0]
+    assert taken.max() <= math.ceil(lengths.sum() / 1024)  # one sequence more than the bound at most
+
+
+def test_word_ids_equal_those_of_the_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    parts = [chr(c) for c in range(256)] + [
+        "'s", "'ll", "'re", "'ve", "'", " ", "\n", "the", "ing", "eightlet", "sixteenlettersss", "x" * 40, "東",
+        "<|endoftext|>"] * 10
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(parts if i % 4 == 0 else parts[:-2], k=draw.randint(0, 40))) for i in range(4000)]
+    exact = [e.ids for e in Tokenizer.from_file(packing.default_tokenizer()).encode_batch(
+        texts, add_special_tokens=False)]
+    for block in (tokens.BLOCK_BYTES, 50):  # the small one cuts texts into parts
+        monkeypatch.setattr(tokens, "BLOCK_BYTES", block)
+        got = tokens.text_encoder(packing.default_tokenizer())(texts)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == exact
+
+
 def test_shards_are_even_whole_and_gapless(spark, odd_docs, no_docs):
     rng = random.Random(4)
     texts = ["same text " * 20] * 900 + [str(rng.random()) * rng.randint(1, 60) for _ in range(3000)]
