@@ -37,7 +37,7 @@ from quaywise.sinks.tables import (
     use_namespace,
     write_version,
 )
-from quaywise.sources.delimited import csv_multi_file_scan
+from quaywise.sources.delimited import csv_multi_file_scan, spans_lines
 from quaywise.sources.tables import parquet_table
 
 log = logging.getLogger("quaywise.history")
@@ -55,7 +55,7 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
-def read_raw_history(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+def read_raw_history(spark: SparkSession, folder: str, multi_line: bool | None = None) -> DataFrame:
     """Every visible raw event file below ``folder``, as 17 positional text fields."""
     return csv_multi_file_scan(spark, folder, _text_schema(schemas.RAW_HISTORY), multi_line)
 
@@ -67,7 +67,7 @@ def consolidate(raw: DataFrame) -> DataFrame:
 
 
 def read_consolidated(spark: SparkSession, path: str, typed: bool = True,
-                      multi_line: bool = True) -> DataFrame:
+                      multi_line: bool | None = None) -> DataFrame:
     """The consolidated dataset, typed as declared or as header-named text."""
     schema = schemas.HISTORY if typed else None
     df = csv_multi_file_scan(spark, path, schema, multi_line)
@@ -75,19 +75,25 @@ def read_consolidated(spark: SparkSession, path: str, typed: bool = True,
 
 
 def consolidate_event_files(spark: SparkSession, raw_folder: str, out_path: str,
-                            multi_line: bool = True) -> DataFrame:
-    """Merge the raw files into one quoted CSV dataset and return it read back, typed."""
+                            multi_line: bool | None = None) -> DataFrame:
+    """Merge the raw files into one quoted CSV dataset and return it read back, typed.
+
+    Files without quoted line breaks are split across tasks; unless ``multi_line`` says
+    whether there are any, the raw files are searched for them once.
+    """
+    if multi_line is None:
+        multi_line = spans_lines(spark, raw_folder)
     csv_quote_all_sink(consolidate(read_raw_history(spark, raw_folder, multi_line)), out_path)
     return read_consolidated(spark, out_path, multi_line=multi_line)
 
 
-def consolidated_row_count(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def consolidated_row_count(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Records (not lines, not the header) of the consolidated dataset."""
     return read_consolidated(spark, path, typed=False, multi_line=multi_line).agg(
         F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
-def infer_history_csv_types(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def infer_history_csv_types(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Per header column, the narrowest of int, bigint, double and string."""
     return infer_text_types(read_consolidated(spark, path, typed=False, multi_line=multi_line))
 
@@ -290,7 +296,7 @@ def publish_lookup(spark: SparkSession, history: DataFrame, name: str, database:
 
 
 def history_query_tables(spark: SparkSession, raw_folder: str, database: str, root: str,
-                         num_buckets: int | None = None, multi_line: bool = True) -> DataFrame:
+                         num_buckets: int | None = None, multi_line: bool | None = None) -> DataFrame:
     """Consolidate the raw files, then publish one keyed table per lookup question."""
     history = consolidate_event_files(spark, raw_folder, new_version_path(root, "event_datafile"), multi_line)
     counts = []

@@ -175,3 +175,24 @@ def test_inserted_rows_replace_stored_ones(spark, scratch):
     for _ in range(2):
         got = history.insert_history_rows(spark, table, root, rows)
         assert sorted((r[0], r[1], r[3]) for r in got.collect()) == [("O'x \"y\"", "50% \\", 1), ("a", "s", 9), ("b", "s", 1)]
+
+
+def test_large_files_are_split_unless_a_value_spans_lines(spark, scratch):
+    from quaywise.sources.delimited import csv_multi_file_scan, spans_lines
+
+    # Made-up listening events; the quotes of the first folder all close on their own line.
+    header = "artist,song\n"
+    for name, last in (("one_line", '"Say ""Hi"", now",x\n'), ("two_lines", '"Say ""Hi"",\nnow",x\n')):
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/events.csv", "w") as fh:
+            fh.write(header + "Paper Comets,Slow Lantern\n" * 4000 + last)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        split, whole = (csv_multi_file_scan(spark, f"{scratch}/{name}") for name in ("one_line", "two_lines"))
+        assert split.rdd.getNumPartitions() > 1 and whole.rdd.getNumPartitions() == 1
+        assert split.count() == whole.count() == 4001
+        assert whole.where("artist = 'Say \"Hi\",\nnow'").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert not spans_lines(spark, f"{scratch}/one_line") and spans_lines(spark, f"{scratch}/two_lines")
