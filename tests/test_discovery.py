@@ -60,6 +60,12 @@ def test_similar_pairs_equal_all_pairs(spark, at_least):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_candidates_of_similar_pairs_are_not_stored(spark):
+    texts = spark.range(20).select(F.concat(F.lit("river song "), "id").alias("text"))
+    plan = similar_pairs(texts, texts, Fraction(7, 10))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Join")]
+
+
 def test_misspelled_titles_find_their_song(spark, sf_tiny):
     songs = spark.read.parquet(f"{sf_tiny}/song_catalog.parquet")
     row = songs.where("length(title) > 12 AND artist_name IS NOT NULL").first()
