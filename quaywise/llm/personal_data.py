@@ -39,6 +39,7 @@ PATTERNS = {
 LOOSE_NUMBER = r"(?<![A-Za-z0-9])\(?[0-9](?:[\x20()./_-]{0,2}[0-9]){7,24}+(?![A-Za-z0-9])"
 LOOSE_EMAIL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?:\x20?[\[(]at[\])]\x20?|@)"
                r"[A-Za-z0-9-]{1,63}+(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[A-Za-z0-9-]{1,63}+){1,8}+")
+WORTH_A_LOOK = r"[0-9@]|[\[(]at[\])]"  # texts without any of these hold neither exact nor loose spans
 CONTEXT_WORDS = {
     "email": "mail|contact|write", "ip": "ip|host|server|address",
     "card": "card|visa|credit|payment", "phone": "phone|tel|call|fax|mobile",
@@ -46,7 +47,6 @@ CONTEXT_WORDS = {
 CONTEXT_CHARS = 24
 FEATURES = ("is_email", "is_ip", "is_card", "is_phone", "digits", "groups", "last_group",
             "longest_group", "spaces", "dashes", "dots", "brackets", "words_before")
-TRAINING_TEXTS = 4000
 HELD_OUT_PRECISION = 0.98
 
 HITS = "array<struct<start:int,end:int,hit:string>>"
@@ -162,31 +162,32 @@ def _tree(node, features: dict[str, Column]) -> Column:
                   _tree(node.leftChild(), features)).otherwise(_tree(node.rightChild(), features))
 
 
-def train_span_scorer(docs: DataFrame, training_texts: int = TRAINING_TEXTS,
-                      precision: float = HELD_OUT_PRECISION) -> Callable[[Column], Column]:
+def training_rows(docs: DataFrame) -> DataFrame:
+    """The proposals of all texts, equal ones counted: ``FEATURES``, ``kind``, ``label``, ``held_out``, ``n``."""
+    spans = docs.where(F.col("text").rlike(WORTH_A_LOOK)).select(
+        exact_spans(F.col("text")).alias("exact"), F.explode(proposals(F.col("text"))).alias("p"))
+    right = F.exists("exact", lambda e: (e["kind"] == F.col("p.kind")) & _meets(e, F.col("p")))
+    return spans.select(*[F.col(f"p.{f}") for f in FEATURES], "p.kind", right.cast("double").alias("label"),
+                        (F.pmod(F.xxhash64("p"), F.lit(3)) == 0).alias("held_out")).groupBy(
+        *FEATURES, "kind", "label", "held_out").agg(F.count("*").cast("double").alias("n"))
+
+
+def train_span_scorer(docs: DataFrame, precision: float = HELD_OUT_PRECISION) -> Callable[[Column], Column]:
     """Fit the trees and return an expression that accepts or refuses a proposal.
 
-    A sample of about ``training_texts`` texts, chosen by a hash of the text, is
-    enough for a dozen features and keeps fitting independent of the table's size.
+    Every text takes part. Proposals that look alike are one row, weighted by their
+    number, so the trees see few rows however many texts there are.
     A proposal counts as right if an exact span of its kind covers it. A kind gets
     the lowest threshold at which ``precision`` of the held-out proposals above it
     are right; without one, or without examples of both sorts, nothing is added.
     """
-    total = docs.count()
-    share = min(1.0, training_texts / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))) \
-        .dropDuplicates(["text"])  # copies share a hash, so one text could bring in any number of rows
-    spans = chosen.select(exact_spans(F.col("text")).alias("exact"),
-                          F.explode(proposals(F.col("text"))).alias("p"))
-    right = F.exists("exact", lambda e: (e["kind"] == F.col("p.kind")) & _meets(e, F.col("p")))
-    rows = spans.select("p.*", right.cast("double").alias("label"),
-                        (F.pmod(F.xxhash64("p"), F.lit(3)) == 0).alias("held_out")).coalesce(4).cache()
+    rows = training_rows(docs).cache()
     refuse = lambda p: F.lit(False)
     try:
         if rows.where("not held_out").select("label").distinct().count() < 2:
             return refuse
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=5).fit(
+        model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=5, weightCol="n").fit(
             vectors.transform(rows.where("not held_out")))
         trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees, strict=True)]
 
@@ -194,8 +195,8 @@ def train_span_scorer(docs: DataFrame, training_texts: int = TRAINING_TEXTS,
             return F.round(sum((w * _tree(t, features) for w, t in trees), F.lit(0.0)), 6)
 
         judged = (rows.where("held_out")
-                  .select("kind", "label", score({f: F.col(f) for f in FEATURES}).alias("score"))
-                  .groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+                  .select("kind", "label", "n", score({f: F.col(f) for f in FEATURES}).alias("score"))
+                  .groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
                   .collect())
     finally:
         rows.unpersist()
@@ -228,7 +229,7 @@ def find_personal_data(docs: DataFrame, accept: Callable[[Column], Column] | Non
             p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end"))).cast(SPANS)
         return F.struct(exact.alias("exact"), F.array_sort(F.concat(exact, plain)).alias("spans"))
 
-    found = F.when(text.rlike("[0-9@]|[\\[(]at[\\])]"), bind(exact_spans(text), combined)).otherwise(
+    found = F.when(text.rlike(WORTH_A_LOOK), bind(exact_spans(text), combined)).otherwise(
         bind(F.array().cast(SPANS),
              lambda none: F.struct(none.alias("exact"), none.alias("spans"))))
     return docs.withColumn("_found", found).select(

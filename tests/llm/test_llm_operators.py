@@ -113,6 +113,14 @@ def brute_spans(text):
     return sorted(found)
 
 
+def test_span_scorer_learns_from_every_text(spark):
+    # Made-up numbers: card-like in every text, with a country code in every fifth.
+    texts = spark.range(9000).select(F.concat(F.lit("call "), F.when(F.col("id") % 5 == 0, "+").otherwise(""),
+                                              F.lit("49 30 1234"), F.lpad("id", 5, "0")).alias("text"))
+    seen = personal_data.training_rows(texts).groupBy("kind").agg(F.sum("n").alias("n")).collect()
+    assert {personal_data.KINDS[r["kind"]]: r["n"] for r in seen} == {"ip": 9000, "card": 9000, "phone": 9000}
+
+
 def test_personal_data_keeps_exact_spans(spark, odd_docs, no_docs):
     rng = random.Random(5)
     made = ["".join(rng.choice("+1234567890 .-()@ab_é👩\n") for _ in range(120)) for _ in range(300)]
