@@ -181,7 +181,7 @@ def train_span_scorer(docs: DataFrame, precision: float = HELD_OUT_PRECISION) ->
     the lowest threshold at which ``precision`` of the held-out proposals above it
     are right; without one, or without examples of both sorts, nothing is added.
     """
-    rows = training_rows(docs).cache()
+    rows = training_rows(docs).coalesce(4).cache()
     refuse = lambda p: F.lit(False)
     try:
         if rows.where("not held_out").select("label").distinct().count() < 2:
