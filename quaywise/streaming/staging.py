@@ -8,14 +8,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywise.plans import schemas
-from quaywise.sources.json import MALFORMED_FILE, raise_on_malformed, typed_json_columns
+from quaywise.sources.json import MALFORMED_FILE, raise_on_malformed, typed_json_rows
 from quaywise.streaming.common import ALL_FILES, batch_table, overwrite_batch, start, stream_name
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Typed columns from JSON text lines (keys matched ignoring case), plus a malformed marker."""
     kept = lines.where(F.trim("value") != "")
-    return kept.select(*typed_json_columns(F.col("value"), F.input_file_name(), schema))
+    return typed_json_rows(kept.select("value", F.input_file_name().alias("_file")), schema)
 
 
 def log_staging_stream(spark: SparkSession, source: str, table: str, location: str,
