@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -44,12 +45,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def uniform(*parts: np.ndarray | int) -> np.ndarray:
-    """Numbers in (0, 1) fixed by the given keys."""
-    x = np.uint64(1)
+def combined(*parts: np.ndarray | int, x: np.ndarray | np.uint64 = np.uint64(1)) -> np.ndarray:
+    """Numbers fixed by the given keys, which follow those already in ``x``."""
     for part in parts:
         x = mixed(np.asarray(x * MULTIPLIER + np.asarray(part).astype(np.uint64), dtype=np.uint64))
-    return ((x >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
+    return x
+
+
+def uniform(*parts: np.ndarray | int, x: np.ndarray | np.uint64 = np.uint64(1)) -> np.ndarray:
+    """Numbers in (0, 1) fixed by the given keys."""
+    return ((combined(*parts, x=x) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
 
 
 class Vocabulary:
@@ -80,10 +85,11 @@ class Vocabulary:
         self.spelled = -smoothness * np.log(size) * 2
         self.known = np.zeros(1 << 22, dtype=bool)
         self.known[(self.hashes * MULTIPLIER) >> np.uint64(42)] = True
-        self.bytes = [b""] * size
+        self.bytes = np.full(size, b"", dtype=object)
         for i, piece in zip(plain, pieces, strict=True):
             self.bytes[i] = piece.replace(SPACE, " ").encode()
-        self.bytes[self.first_byte:self.first_byte + 256] = [bytes([b]) for b in range(256)]
+        for b in range(256):
+            self.bytes[self.first_byte + b] = bytes([b])
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``hashes`` that are pieces, and which."""
@@ -142,8 +148,10 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> Lattice:
     target = np.where(last, len(chars), node + size)
     # total[i]: log-sum of the weights of all ways from character i to the end of its word
     total = np.zeros(len(chars) + 1)
-    by_level = np.argsort(to_end[node], kind="stable")
-    levels = np.searchsorted(to_end[node][by_level], np.arange(1, int(to_end.max(initial=0)) + 2))
+    longest = int(to_end.max(initial=0))
+    level = to_end[node].astype(np.min_scalar_type(longest))  # small numbers sort in linear time
+    by_level = np.argsort(level, kind="stable")
+    levels = np.concatenate([[0], np.cumsum(np.bincount(level, minlength=longest + 1)[1:])])
     for a, b in zip(levels, levels[1:], strict=False):
         edges = by_level[a:b]
         value = weight[edges] + total[target[edges]]
@@ -176,8 +184,9 @@ def walk(lattice: Lattice, word: np.ndarray, node: np.ndarray, depth: np.ndarray
          sample: int) -> list[np.ndarray]:
     """Random steps from each word's node to its end: word, depth and edge of each step."""
     steps = [[word[:0]], [word[:0]], [word[:0]]]
+    keyed = combined(keys[word], sample)
     while len(word):
-        edge, u = lattice.first[node], uniform(keys[word], sample, depth)
+        edge, u = lattice.first[node], uniform(depth, x=keyed)
         further = np.flatnonzero(u > lattice.upto[edge])
         while len(further):
             edge[further] += 1
@@ -186,7 +195,7 @@ def walk(lattice: Lattice, word: np.ndarray, node: np.ndarray, depth: np.ndarray
             column.append(values)
         node = lattice.target[edge]
         on = node >= 0
-        word, node, depth = word[on], node[on], depth[on] + 1
+        word, node, depth, keyed = word[on], node[on], depth[on] + 1, keyed[on]
     return [np.concatenate(column) for column in steps]
 
 
@@ -201,7 +210,7 @@ class Sampler:
     def __init__(self, texts: list[str], row_keys: np.ndarray, vocabulary: Vocabulary) -> None:
         found = [WORD.findall(SPACE + t.replace(SPACE, MARK).replace(" ", SPACE)) if t else [] for t in texts]
         counts = np.array([len(f) for f in found])
-        numbers = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(found)))}
+        numbers = defaultdict(count().__next__)  # by first appearance
         which = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), dtype=np.int64,
                             count=int(counts.sum()))
         self.lattice = build_lattice(list(numbers), vocabulary)
@@ -302,7 +311,7 @@ def spelled_out(pieces: np.ndarray, first_byte: int) -> np.ndarray:
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that a segmentation came from."""
-    return b"".join(map(vocabulary.bytes.__getitem__, ids.tolist()))[1:].decode()
+    return b"".join(vocabulary.bytes[ids].tolist())[1:].decode()
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES,
