@@ -15,13 +15,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +28,10 @@ from quaywise.sources.tables import parquet_table
 
 SAMPLES = 2
 SMOOTHNESS = 0.3  # below 1, rarer segmentations become more likely
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^\\W\\d_]+|{SPACE}*[^{SPACE}\n\\w]+|{SPACE}*[\\d_]+|{SPACE}+|\n|.", re.DOTALL)
+OTHER_SIGN, LETTER, DIGIT, SPACE_SIGN, LINE_END = range(5)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 TEXT_BYTES = 1 << 20  # ids from here on stand for a character spelled in several bytes
 MARK = "\U0010ffff"  # stands for a space sign that the text itself holds
@@ -57,6 +56,45 @@ def uniform(*parts: np.ndarray | int, x: np.ndarray | np.uint64 = np.uint64(1))
     return ((combined(*parts, x=x) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+
+
+def character_kinds(chars: np.ndarray) -> np.ndarray:
+    """The kind of each character."""
+    present = np.flatnonzero(np.bincount(chars.view(np.int64)))
+    kinds = np.full(present.max(initial=0) + 1, OTHER_SIGN, dtype=np.uint8)
+    every = "".join(map(chr, present))
+    for kind, pattern in ((LETTER, r"[^\W\d_]"), (DIGIT, r"[\d_]"), (SPACE_SIGN, SPACE), (LINE_END, "\n")):
+        kinds[[ord(c) for c in re.findall(pattern, every)]] = kind
+    return kinds[chars]
+
+
+def word_starts(chars: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where words begin: runs of one kind with the spaces before them, and each line end."""
+    kind = character_kinds(chars)
+    begins = np.ones(len(chars), dtype=bool)
+    begins[1:] = (kind[1:] != kind[:-1]) & (kind[:-1] != SPACE_SIGN) | (kind[1:] == LINE_END)
+    begins[text_starts] = True
+    return np.flatnonzero(begins)
+
+
+def numbered_words(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word, the same for equal ones, and a word that has each number."""
+    if not len(starts):
+        return starts, starts
+    place = np.arange(len(chars)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(lengths.max(), MULTIPLIER))
+    number, _ = pd.factorize(np.add.reduceat((chars + np.uint64(1)) * powers[place], starts))
+    shown = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))
+    # different words with the same hash get numbers of their own
+    like = shown[number]
+    twin = np.minimum(np.repeat(starts[like], lengths) + place, len(chars) - 1)
+    differs = np.flatnonzero(np.logical_or.reduceat(chars != chars[twin], starts) | (lengths != lengths[like]))
+    number[differs] = len(shown) + np.arange(len(differs))
+    return number, np.concatenate([shown, differs])
+
+
 class Vocabulary:
     """Pieces of a SentencePiece model by a rolling hash, with a log-weight each.
 
@@ -74,28 +112,34 @@ class Vocabulary:
         self.longest = max(map(len, pieces))
         self.first_byte = model.piece_to_id("<0x00>")
         hashes = np.zeros(len(pieces), dtype=np.uint64)
-        with np.errstate(over="ignore"):
-            for i, piece in enumerate(pieces):
-                for char in piece:
-                    hashes[i] = hashes[i] * MULTIPLIER + np.uint64(ord(char) + 1)
-        order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], np.array(plain)[order]
+        lengths = np.array([len(p) for p in pieces])
+        chars, starts = code_points("".join(pieces)).astype(np.uint64), np.cumsum(lengths) - lengths
+        self.known = np.zeros(1 << 22, dtype=bool)
+        self.goes_on = np.zeros(1 << 22, dtype=bool)  # for beginnings of longer pieces
+        for n in range(self.longest):
+            longer = np.flatnonzero(lengths > n)
+            self.goes_on[self.slot(hashes[longer])] = True
+            hashes[longer] = hashes[longer] * MULTIPLIER + chars[starts[longer] + n] + np.uint64(1)
+        self.hashes, self.ids = pd.Index(hashes), np.array(plain)
         rank = np.minimum([-model.get_score(i) for i in plain], size)
-        self.weights = -smoothness * np.log(rank[order] + 2)
+        self.weights = -smoothness * np.log(rank + 2)
         self.spelled = -smoothness * np.log(size) * 2
-        self.known = np.zeros(1 << 22, dtype=bool)
-        self.known[(self.hashes * MULTIPLIER) >> np.uint64(42)] = True
+        self.known[self.slot(hashes)] = True
         self.bytes = np.full(size, b"", dtype=object)
         for i, piece in zip(plain, pieces, strict=True):
             self.bytes[i] = piece.replace(SPACE, " ").encode()
         for b in range(256):
             self.bytes[self.first_byte + b] = bytes([b])
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def slot(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes * MULTIPLIER) >> np.uint64(42)).view(np.int64)
+
+    def find(self, hashes: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``hashes`` that are pieces, and which."""
-        maybe = np.flatnonzero(self.known[(hashes * MULTIPLIER) >> np.uint64(42)])
-        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-        right = self.hashes[at] == hashes[maybe]
+        maybe = np.flatnonzero(self.known[slots])
+        at = self.hashes.get_indexer(hashes[maybe])
+        right = at >= 0
         return maybe[right], at[right]
 
 
@@ -112,9 +156,8 @@ class Lattice:
     first: np.ndarray  # first edge of each node
 
 
-def build_lattice(words: list[str], vocabulary: Vocabulary) -> Lattice:
-    chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
-    lengths = np.array([len(w) for w in words])
+def build_lattice(chars: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> Lattice:
+    """The lattices of words given by their code points, one word after the other."""
     ends = np.cumsum(lengths)
     to_end = np.repeat(ends, lengths) - np.arange(len(chars))  # characters left, this one included
     nodes, pieces, weights, sizes = [], [], [], []
@@ -122,12 +165,13 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> Lattice:
     single = np.zeros(len(chars), dtype=bool)
     for n in range(1, vocabulary.longest + 1):
         if n > 1:
-            fits = np.flatnonzero(to_end[here] >= n)
+            fits = np.flatnonzero(vocabulary.goes_on[slots] & (to_end[here] >= n))
             here, code = here[fits], code[fits]
-        if not len(here):
-            break
+            if not len(here):
+                break
         code = code * MULTIPLIER + chars[here + n - 1] + np.uint64(1)
-        found, which = vocabulary.find(code)
+        slots = vocabulary.slot(code)
+        found, which = vocabulary.find(code, slots)
         nodes.append(here[found])
         pieces.append(vocabulary.ids[which])
         weights.append(vocabulary.weights[which])
@@ -161,7 +205,7 @@ def build_lattice(words: list[str], vocabulary: Vocabulary) -> Lattice:
         total[node[edges][begins]] = high + np.log(np.add.reduceat(spread, begins))
     log = weight + total[target] - total[node]
     chance = np.exp(log)
-    first = np.searchsorted(node, np.arange(len(chars) + 1))
+    first = np.concatenate([[0], np.cumsum(np.bincount(node, minlength=len(chars)))])
     running = np.cumsum(chance)
     within = running - np.concatenate([[0.0], running])[first[node]]
     within[first[1:] - 1] = 2.0
@@ -208,14 +252,17 @@ class Sampler:
     """Draws distinct paths for all texts of a batch."""
 
     def __init__(self, texts: list[str], row_keys: np.ndarray, vocabulary: Vocabulary) -> None:
-        found = [WORD.findall(SPACE + t.replace(SPACE, MARK).replace(" ", SPACE)) if t else [] for t in texts]
-        counts = np.array([len(f) for f in found])
-        numbers = defaultdict(count().__next__)  # by first appearance
-        which = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), dtype=np.int64,
-                            count=int(counts.sum()))
-        self.lattice = build_lattice(list(numbers), vocabulary)
-        self.text_of = np.repeat(np.arange(len(texts)), counts)
-        self.first_word = np.concatenate([[0], np.cumsum(counts)])
+        spaced = [SPACE + t.replace(SPACE, MARK).replace(" ", SPACE) if t else "" for t in texts]
+        chars = code_points("".join(spaced)).astype(np.uint64)
+        text_starts = np.cumsum([0, *map(len, spaced)])
+        starts = word_starts(chars, text_starts[text_starts < len(chars)])
+        lengths = np.diff(starts, append=len(chars))
+        which, shown = numbered_words(chars, starts, lengths)
+        sizes = lengths[shown]
+        inside = np.arange(sizes.sum()) + np.repeat(starts[shown] - np.cumsum(sizes) + sizes, sizes)
+        self.lattice = build_lattice(chars[inside], sizes, vocabulary)
+        self.first_word = np.searchsorted(starts, text_starts)
+        self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.first_word))
         place = np.arange(len(which)) - self.first_word[self.text_of]
         self.row_keys = row_keys.astype(np.uint64)
         self.keys = mixed(self.row_keys[self.text_of] * MULTIPLIER + place.astype(np.uint64))
@@ -250,14 +297,14 @@ class Sampler:
                 best = max(best, (float(path.aside[step]), p, step))
         return best
 
-    def take(self, paths: list[Paths], text: int, p: int, step: int, value: float, sample: int) -> int:
+    def take(self, paths: list[Paths], text: int, p: int, step: int, value: float, noise: np.ndarray) -> int:
         """Choose one of the edges a step left aside, and leave the others aside again."""
         path = paths[p]
         node = int(np.searchsorted(self.lattice.first, path.edge[step], side="right")) - 1
         used = self.used.setdefault((text, p, step), [int(path.edge[step])])
         edges = [e for e in range(self.lattice.first[node], self.lattice.first[node + 1]) if e not in used]
         chances = np.cumsum(self.lattice.chance[edges])
-        u, v = uniform(self.row_keys[[text, text]], 500 + sample, np.arange(2))
+        u, v = noise
         edge = edges[min(int(np.searchsorted(chances, u * chances[-1])), len(edges) - 1)]
         used.append(edge)
         rest = chances[-1] - self.lattice.chance[edge]
@@ -278,10 +325,11 @@ class Sampler:
                 break
             kept, heads = [[], [], []], []
             after = np.full(n, len(words))  # first word to walk anew
+            noise = uniform(self.row_keys[:, None], 500 + sample, np.arange(2))
             for i, (value, p, step) in enumerate(branches):
                 if value > -np.inf:
                     path = paths[p]
-                    edge = self.take(paths, i, p, step, value, sample)
+                    edge = self.take(paths, i, p, step, value, noise[i])
                     for column, old in zip(kept, (path.word, path.depth, path.edge), strict=True):
                         column.append(old[path.begin[i]:step])
                     heads.append((path.word[step], path.depth[step], edge))
@@ -324,15 +372,21 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
     decode to the text). A text with fewer segmentations gives fewer rows; NULL and empty
     texts give one without ids.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Arrow takes the ids as whole arrays; handed over in pandas, Spark unpacks them number by number
+    schema = pa.schema([("doc_id", pa.int64()), ("sample", pa.int32()), ("ids", pa.list_(pa.int32())),
+                        ("log_probability", pa.float64()), ("log_inclusion", pa.float64()), ("restored", pa.bool_())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model_file, smoothness)
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            doc_ids = batch["doc_id"].to_pandas(integer_object_nulls=True).astype("Int64")
             size = np.cumsum([len(t) for t in texts]) // BATCH_CHARS
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(size)) + 1):
-                yield segmented([texts[i] for i in part], batch["doc_id"].iloc[part], vocabulary, samples)
+                rows = segmented([texts[i] for i in part], doc_ids.iloc[part], vocabulary, samples)
+                yield pa.RecordBatch.from_pandas(rows, schema=schema, preserve_index=False)
 
-    return docs.select("doc_id", "text").mapInPandas(run, (
+    return docs.select("doc_id", "text").mapInArrow(run, (
         "doc_id bigint, sample int, ids array<int>, log_probability double, log_inclusion double, restored boolean"))
 
 
