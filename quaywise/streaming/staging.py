@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +35,13 @@ def log_staging_stream(spark: SparkSession, source: str, table: str, location: s
     rows = parse_json_lines(reader.load(source), schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        raise_on_malformed(batch)
-        overwrite_batch(batch.drop(MALFORMED_FILE), table, stream_name(checkpoint), batch_id)
+        # The check and the write both need the rows; kept on disk, they are read and parsed once.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            raise_on_malformed(batch)
+            overwrite_batch(batch.drop(MALFORMED_FILE), table, stream_name(checkpoint), batch_id)
+        finally:
+            batch.unpersist()
 
     return start(rows, write, checkpoint, available_now=available_now)
 

@@ -5,6 +5,7 @@ import shutil
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quaywise.plans import history, music, schemas, traffic
@@ -129,6 +130,31 @@ def test_log_staging_stream_loads_each_file_once(spark, sf_tiny, run_dir):
     assert normalized(got.collect()) == normalized(events.collect())
 
 
+def test_log_staging_stream_reads_each_line_once(spark, run_dir):
+    # Made-up log lines for the test: repeated, empty and blank ones, missing and NULL fields.
+    lines = ['{"userId": 7, "page": "Home"}'] * 2 + ['{"userId": null}', "{}", "", " ", '{"userId": "", "song": ""}']
+    os.makedirs(f"{run_dir}/in")
+    for name in "abcdefgh":
+        with open(f"{run_dir}/in/{name}.json", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    spark.sql("CREATE DATABASE IF NOT EXISTS s_once")
+
+    def run():
+        query = staging.log_staging_stream(spark, f"{run_dir}/in", "s_once.events", f"{run_dir}/staging", f"{run_dir}/ckpt")
+        query.awaitTermination()
+        return query
+
+    assert sum(p["numInputRows"] for p in run().recentProgress) == 8 * len(lines)
+    got = staging.staged_rows(spark, "s_once.events").select("userId", "page", "song").collect()
+    assert normalized(got) == normalized(8 * [(7, "Home", None), (7, "Home", None), (None, None, None),
+                                              (None, None, None), (None, None, "")])
+    with open(f"{run_dir}/in/broken.json", "w") as f:  # cut off on purpose
+        f.write('{"userId": 8}\n{"userId": 9\n')
+    with pytest.raises(StreamingQueryException, match="broken.json"):
+        run()
+    assert staging.staged_rows(spark, "s_once.events").count() == 40
+
+
 def test_sessions_do_not_depend_on_the_order_of_plays(spark, sf_tiny, odd_dir, run_dir):
     for folder in (sf_tiny, odd_dir):
         assert_same_rows(listening_sessions.listening_sessions(spark.read.parquet(f"{folder}/play_log.parquet")),
