@@ -22,13 +22,14 @@ def station_moves(trips: DataFrame) -> DataFrame:
 
 
 def traffic_from_running_counts(counts: DataFrame) -> DataFrame:
-    """Station traffic rows from the running (station, kind, name) counts."""
+    """Station traffic rows from the running counts, which have one row per station, kind and name.
+
+    Arrivals carry no name, so only departures are left to be added up per station.
+    """
     deps = counts.where(F.col("kind") == "dep")
     departures = deps.groupBy("station_id").agg(F.sum("n").alias("num_departures"))
-    arrivals = counts.where(F.col("kind") == "arr").groupBy("station_id") \
-        .agg(F.sum("n").alias("num_arrivals"))
-    names = deps.select("station_id", "station_name").distinct()
-    return traffic_from_counts(departures, arrivals, names)
+    arrivals = counts.where(F.col("kind") == "arr").select("station_id", F.col("n").alias("num_arrivals"))
+    return traffic_from_counts(departures, arrivals, deps.select("station_id", "station_name"))
 
 
 def station_traffic_stream(trips: DataFrame, table: str, root: str, checkpoint: str,

@@ -59,6 +59,17 @@ def test_station_traffic_stream_equals_batch(spark, sf_tiny, run_dir):
     assert got == normalized(traffic.station_traffic(trips).collect())
 
 
+def test_station_traffic_adds_up_only_departures(spark):
+    # Made-up counts for the test: a renamed station, NULL stations and names, one that only sends or receives.
+    counts = spark.createDataFrame(
+        [(1, "dep", "A", 2), (1, "dep", "A2", 3), (1, "dep", None, 1), (1, "arr", None, 4), (2, "dep", "B", 1),
+         (3, "arr", None, 1), (None, "dep", "N", 1), (None, "arr", None, 1)],
+        "station_id INT, kind STRING, station_name STRING, n BIGINT")
+    rows = station_traffic.traffic_from_running_counts(counts)
+    assert normalized(rows.collect()) == normalized([(1, "A", 6, 4), (1, "A2", 6, 4), (1, None, 6, 4)])
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
+
+
 def test_keyed_history_stream_equals_batch_and_replay_is_harmless(spark, sf_tiny, run_dir):
     events = spark.read.parquet(f"{sf_tiny}/play_log.parquet")
     files = _ordered_files(events, f"{run_dir}/parts", 4)
