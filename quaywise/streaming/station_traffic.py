stream_station_traffic: update the running counts once per batch

Symptom: every micro-batch of trips updated and stored the running counts three times.
Evidence: the traffic table is joined from three readings of the counts, and each reading ran the state update again; the stream reported 27 updated rows for 9 counts.
Fix: the counts, one row per station, direction and name, are written once per batch, and the table is joined from the written rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 780 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 1164 -> 700 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.94 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 168 -> 101 MB; with hot keys, at 1 GB of input CPU 1106 -> 604 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaywise.plans.traffic import traffic_from_counts
-from quaywise.sinks.tables import publish_table
+from quaywise.sinks.tables import new_version_path, publish_table, write_version
 from quaywise.streaming.common import start
 
 
@@ -43,6 +43,11 @@ def station_traffic_stream(trips: DataFrame, table: str, root: str, checkpoint:
         .agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(batch.sparkSession, traffic_from_running_counts(batch), table, root)
+        # Reading the batch updates the state, and the table is joined from several readings of the
+        # counts. A cached batch is not recognised when it is joined to itself, so they are written.
+        path = new_version_path(root, f"{table}_counts")
+        write_version(batch, path)
+        counts = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        publish_table(batch.sparkSession, traffic_from_running_counts(counts), table, root)
 
     return start(counts, publish, checkpoint, output_mode="complete", available_now=available_now)

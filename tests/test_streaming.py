@@ -59,6 +59,24 @@ def test_station_traffic_stream_equals_batch(spark, sf_tiny, run_dir):
     assert got == normalized(traffic.station_traffic(trips).collect())
 
 
+def test_station_traffic_stream_updates_its_state_once_a_batch(spark, run_dir):
+    # Made-up trips for the test: repeated ones, NULL stations and names, a renamed station.
+    trips = [(1, "A", 2), (1, "A", 2), (1, "A2", 1), (2, None, 1), (None, "N", 1), (3, "C", None), (None, None, None)]
+    rows = spark.createDataFrame(trips, "from_station_id INT, from_station_name STRING, to_station_id INT")
+    counts = {("dep", a, name) for a, name, _ in trips} | {("arr", b, None) for *_, b in trips}
+    spark.sql("CREATE DATABASE IF NOT EXISTS s_state")
+    for n in (1, 2):
+        rows.coalesce(1).write.mode("append").parquet(f"{run_dir}/in")
+        query = station_traffic.station_traffic_stream(
+            file_stream(spark, f"{run_dir}/in", rows.schema), "s_state.traffic", f"{run_dir}/tables", f"{run_dir}/ckpt")
+        query.awaitTermination()
+        updated = [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]]
+        assert updated == [len(counts)]
+        spark.catalog.refreshTable("s_state.traffic")  # published from the stream's own session
+        assert normalized(spark.table("s_state.traffic").collect()) == normalized(
+            [(1, "A", 3 * n, 3 * n), (1, "A2", 3 * n, 3 * n), (2, None, n, 2 * n)])
+
+
 def test_station_traffic_adds_up_only_departures(spark):
     # Made-up counts for the test: a renamed station, NULL stations and names, one that only sends or receives.
     counts = spark.createDataFrame(
